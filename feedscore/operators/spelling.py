@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscore.operators.joins import fits_broadcast, maybe_broadcast
+from feedscore.session import ship_package
 
 WORDS_PER_TASK = 1_000
 DICTIONARY_CHUNK = 200_000
@@ -128,6 +129,7 @@ def nearest_words(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``dictionary`` holds distinct non-empty ``word`` values.
     """
+    ship_package(unknown.sparkSession)
     words = unknown.select("word").distinct()
     n_words = words.count()
     n_dict = dictionary.count()

@@ -67,9 +67,13 @@ def spell_corrected_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fixed.select("description", "tokens")
 
 
-def corrected_entries(items: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Entries whose first row has a description, with ``content`` cleaned and corrected."""
-    first = entries.first_rows(items).where(F.col("description").isNotNull())
+def corrected_entries(items: DataFrame, dictionary: DataFrame,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """Entries whose first row has a description, with ``content`` cleaned and corrected.
+
+    ``extra`` columns of the first row are carried along.
+    """
+    first = entries.first_rows(items, extra).where(F.col("description").isNotNull())
     tokens = first.withColumn("words", text.squeezed_tokens("description"))
     fixed = spelling.correct_token_lists(tokens, entries.KEY, "words", dictionary)
     return fixed.withColumn("content", F.array_join("tokens", " ")).drop("words", "tokens")

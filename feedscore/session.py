@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,3 +49,29 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+_shipped: set[int] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the session's Python workers, once per context.
+
+    Python UDFs and ``applyInPandas`` functions of this package are pickled by reference,
+    so every executor must be able to import it. The package is zipped on the driver and
+    distributed with ``addPyFile``, the programmatic form of ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    with _ship_lock:
+        if id(sc) in _shipped:
+            return
+        root = os.path.dirname(os.path.abspath(__file__))
+        # The archive is a driver-side file: addPyFile serves it to every executor.
+        staging = tempfile.mkdtemp(prefix="feedscore-pyfiles-")
+        archive = shutil.make_archive(
+            os.path.join(staging, "feedscore"), "zip",
+            root_dir=os.path.dirname(root), base_dir=os.path.basename(root),
+        )
+        sc.addPyFile(archive)
+        _shipped.add(id(sc))

@@ -45,7 +45,7 @@ def parse_line(line):
         .when(text == "", "empty_text")
     )
     return F.struct(
-        F.when(reason.isNull(), F.try_cast(label_text, "double")).alias("label"),
+        F.when(reason.isNull(), label_text.try_cast("double")).alias("label"),
         F.when(reason.isNull(), text).alias("text"),
         reason.alias("reason"),
     )
