@@ -107,3 +107,20 @@ def updates_to_parquet(stream: DataFrame, out: str, checkpoint: str, available_n
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def merge_into_table(stream: DataFrame, table_dir: str, checkpoint: str,
+                     available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+    """Merges each micro-batch of raw feed rows into the latest-entries table at ``table_dir``."""
+    from feedscore.operators import latest_entries
+    from feedscore.sources.tables import latest_version_path, write_version
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = latest_version_path(spark, table_dir)
+        table = spark.read.parquet(current) if current else None
+        write_version(latest_entries.merge(table, batch), table_dir)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

@@ -47,3 +47,18 @@ def test_version_history_numbers_versions_by_first_sight(spark):
     assert [(r["version_no"], r["description"], r["polls"]) for r in g1] == [
         (1, "<p>one</p>", 2), (2, "<p>one</p><p>more</p>", 1)
     ]
+
+
+def test_latest_entries_merge_is_order_free_and_idempotent(spark):
+    from feedscore.operators import latest_entries
+
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    whole = latest_entries.latest_entries(latest_entries.merge(None, df))
+    batches = [spark.createDataFrame(ROWS[i:i + 3], SCHEMA) for i in range(0, len(ROWS), 3)]
+    state = None
+    for batch in [*reversed(batches), batches[0]]:  # newest first, then a replay
+        state = latest_entries.merge(state, batch)
+    merged = latest_entries.latest_entries(state)
+    assert sorted(whole.collect()) == sorted(merged.collect())
+    g1 = merged.where("feed_url = 'f1' AND entry_id = 'g1'").first()
+    assert (g1["times_seen"], g1["versions"], g1["title"]) == (3, 2, "t (updated)")
