@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscore.operators.sampling import cap_rows
-from feedscore.session import job_dir, read_table
+from feedscore.session import fresh_dir, job_dir, read_table
 from feedscore.sources.tables import write_version
 from feedscore.sources import labelled_csv
 
@@ -27,3 +27,24 @@ def csv_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tuning_sample(spark: SparkSession, tables_dir: str, rows: int = TUNING_ROWS) -> DataFrame:
     """At most 50,000 kept rows of the labelled CSV lines, each at most once."""
     return cap_rows(labelled_csv_scan(spark, tables_dir), rows)
+
+
+def land_csv_files(spark: SparkSession, tables_dir: str) -> str:
+    """Writes each CSV file's distinct lines, in line order, as one file; returns the folder.
+
+    All lines of a file hash to one task, which writes them sorted by line number into the
+    file's own ``file_name=<name>`` folder.
+    """
+    lines = read_table(spark, tables_dir, "train_csv_lines").dropDuplicates(["file_name", "line_no"])
+    out = fresh_dir(spark, "landed_csv")
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.partitionBy("file_name").text(out))
+    return out
+
+
+def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training job over the CSV files: fit 70/30 with seed 11, save, report accuracy."""
+    from feedscore.plans.training import train_from_csv
+
+    return train_from_csv(spark, land_csv_files(spark, tables_dir),
+                          job_dir(spark, "models", "csv_sentiment_model"))

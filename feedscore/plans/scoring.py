@@ -22,7 +22,7 @@ from feedscore.operators import entries, evaluation, model, scoring
 from feedscore.plans import spelling as spelling_plans
 from feedscore.plans import training
 from feedscore.session import job_dir, read_table
-from feedscore.sources.tables import write_version
+from feedscore.sources.tables import load_latest_model, save_model_version, write_version
 
 TOP_ENTRIES = 3
 
@@ -48,7 +48,7 @@ def scoring_model_path(spark: SparkSession, tables_dir: str) -> str:
 def train_on_cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the model on spell-corrected posts, saves it for scoring, reports accuracy."""
     fitted = training.fitted_model(spark, tables_dir, text=training.CORRECTED)
-    fitted.write().overwrite().save(scoring_model_path(spark, tables_dir))
+    save_model_version(fitted, scoring_model_path(spark, tables_dir))
     posts = training.training_texts(spark, tables_dir, training.CORRECTED)
     test = posts.where(F.col("side") == "test")
     acc = evaluation.accuracy(model.score(fitted, test, ["label"]))
@@ -59,12 +59,11 @@ def train_on_cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved model of ``train_on_cleaned_posts``, trained and saved first if absent."""
     path = scoring_model_path(spark, tables_dir)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    found = load_latest_model(spark, path)
+    if found is None:
         train_on_cleaned_posts(spark, tables_dir).collect()
-    return PipelineModel.load(path)
+        found = load_latest_model(spark, path)
+    return found
 
 
 def scored_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

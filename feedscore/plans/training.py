@@ -220,11 +220,13 @@ def model_path(spark: SparkSession, name: str = "sentiment") -> str:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saves the fitted model (replacing any earlier one), loads it, and scores with both."""
+    """Saves the fitted model as the new current version, loads it, and scores with both."""
+    from feedscore.sources.tables import load_latest_model, save_model_version
+
     fitted = fitted_model(spark, tables_dir)
     path = model_path(spark, "round_trip")
-    fitted.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    save_model_version(fitted, path)
+    loaded = load_latest_model(spark, path)
     test = _side(spark, tables_dir, "test").select("post_id", "text")
     before = fitted.transform(test).select(
         "post_id", "text", model.positive_probability().alias("probability_before")
@@ -382,16 +384,21 @@ def train_from_csv(spark: SparkSession, csv_path: str, save_to: str,
                    seed: int = post_source.SPLIT_SEED) -> DataFrame:
     """The training job: reads labelled CSV files, fits the model 70/30, saves it, reports.
 
-    Text is used as read. The rows are split with ``randomSplit`` at the given seed over
+    The model becomes the new current version under ``save_to`` (see
+    ``sources.tables.save_model_version``).
+
+    Lines are kept by the labelled CSV grammar (``sources.labelled_csv``), the same rule as
+    the line-table scan; text is used as read. The rows are split with ``randomSplit`` at the given seed over
     the persisted input, so both sides come from one read of the files.
     """
-    from feedscore.sources.labelled_csv import read_labelled_csv
+    from feedscore.sources.labelled_csv import read_labelled_csv_lines
+    from feedscore.sources.tables import save_model_version
 
-    rows = read_labelled_csv(spark, csv_path).select("label", "text").persist()
+    rows = read_labelled_csv_lines(spark, csv_path).select("label", "text").persist()
     try:
         train, test = rows.randomSplit([0.7, 0.3], seed=seed)
         fitted = model.fit(train)
-        fitted.write().overwrite().save(save_to)
+        save_model_version(fitted, save_to)
         acc = evaluation.accuracy(model.score(fitted, test, ["label"])).first()
         report = (rows.count(), train.count(), acc["test_rows"], acc["correct"], acc["accuracy"])
     finally:
@@ -412,9 +419,9 @@ def tune_from_csv(spark: SparkSession, csv_path: str, rows_cap: int = 50_000,
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     from feedscore.operators.sampling import cap_rows
-    from feedscore.sources.labelled_csv import read_labelled_csv
+    from feedscore.sources.labelled_csv import read_labelled_csv_lines
 
-    rows = cap_rows(read_labelled_csv(spark, csv_path).select("label", "text"), rows_cap).persist()
+    rows = cap_rows(read_labelled_csv_lines(spark, csv_path).select("label", "text"), rows_cap).persist()
     try:
         pipeline = model.sentiment_pipeline(kind)
         clf = pipeline.getStages()[-1]

@@ -56,3 +56,28 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete version under {table_dir}")
     return spark.read.parquet(path)
+
+
+def save_model_version(model, models_dir: str) -> str:
+    """Saves a fitted ML model as the new current version under ``models_dir``.
+
+    The model is written to a new version folder and marked complete afterwards, so loaders
+    never see a half-written model and no earlier version is removed.
+    """
+    path = new_version_path(models_dir)
+    model.write().save(path)
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    return path
+
+
+def load_latest_model(spark: SparkSession, models_dir: str):
+    """The current version of a model saved by ``save_model_version``, or None."""
+    from pyspark.ml import PipelineModel
+
+    path = latest_version_path(spark, models_dir)
+    return PipelineModel.load(path) if path else None

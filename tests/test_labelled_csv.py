@@ -47,3 +47,14 @@ def test_reader_over_files_agrees_with_line_parser(spark, scratch, tmp_path):
     path.write_text(body)
     rows = labelled_csv.read_labelled_csv(spark, str(path)).collect()
     assert sorted((r["label"], r["text"]) for r in rows) == [(0.0, "bad, very bad"), (1.0, "good day")]
+
+
+def test_training_job_reads_the_rows_the_scan_keeps(spark, sf001):
+    from feedscore.plans import csv_scan
+
+    report = csv_scan.train_sentiment_model(spark, sf001).first()
+    kept = csv_scan.labelled_csv_scan(spark, sf001).count()
+    assert report["valid_rows"] == kept
+    assert report["train_rows"] + report["test_rows"] == kept
+    assert abs(report["test_rows"] - 0.3 * kept) <= 3 * (0.21 * kept) ** 0.5
+    assert report["accuracy"] == report["correct"] / report["test_rows"]
