@@ -81,3 +81,14 @@ def load_latest_model(spark: SparkSession, models_dir: str):
 
     path = latest_version_path(spark, models_dir)
     return PipelineModel.load(path) if path else None
+
+
+def latest_batch_versions(spark: SparkSession, root: str) -> list[str]:
+    """The current version folder of every ``batch_id=<n>`` folder under ``root``."""
+    found = []
+    for child, _ in _fs_list(spark, root):
+        if "/batch_id=" in child:
+            latest = latest_version_path(spark, child)
+            if latest:
+                found.append(latest)
+    return sorted(found)
