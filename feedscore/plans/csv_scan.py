@@ -48,3 +48,10 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return train_from_csv(spark, land_csv_files(spark, tables_dir),
                           job_dir(spark, "models", "csv_sentiment_model"))
+
+
+def tune_svm_regularization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuning job over the CSV files: 5-fold search of the linear SVM's regParam."""
+    from feedscore.plans.training import tune_from_csv
+
+    return tune_from_csv(spark, land_csv_files(spark, tables_dir), rows_cap=TUNING_ROWS)
