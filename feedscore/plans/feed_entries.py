@@ -57,9 +57,10 @@ def entries_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["fetch_id", "feed_url", "fetched_at", "guid", "links", "title", "description",
             "pub_date", "author", "categories"]
     digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    # A poll's rows share feed_url and fetched_at; min keeps the choice stable if they do not.
     polls = items.groupBy("fetch_id").agg(
-        F.first("feed_url").alias("feed_url"),
-        F.first("fetched_at").alias("fetched_at"),
+        F.min("feed_url").alias("feed_url"),
+        F.min("fetched_at").alias("fetched_at"),
         F.count_distinct(digest).alias("delivered"),
     )
     firsts = entries.first_rows(items).groupBy("fetch_id").agg(F.count("*").alias("new_entries"))
@@ -74,13 +75,6 @@ def entry_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.version_history(read_table(spark, tables_dir, "feed_items"))
 
 
-def upsert_latest_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of every entry, merged from all polls (see ``streaming.upserts``)."""
-    from feedscore.streaming.upserts import merged_latest_entries
-
-    return merged_latest_entries(spark, read_table(spark, tables_dir, "feed_items"))
-
-
 def _entry_lags(items: DataFrame) -> DataFrame:
     first = entries.first_rows(items, extra=("pub_date",))
     return first.select(
@@ -159,3 +153,37 @@ SUBSCRIBED_FEED_ENTRIES_SQL = """
 SELECT s.feed_id, i.fetch_id, i.feed_url, i.fetched_at, i.guid, i.description
 FROM feed_items i JOIN feed_sources s ON s.feed_url = i.feed_url AND s.active
 """
+
+
+ENTRIES_PER_POLL_SQL = f"""
+WITH d AS (
+  SELECT fetch_id, min(feed_url) AS feed_url, min(fetched_at) AS fetched_at,
+         count(*) AS delivered
+  FROM (SELECT DISTINCT * FROM feed_items) GROUP BY fetch_id),
+r AS (SELECT fetch_id, feed_url, fetched_at, {ENTRY_ID_SQL} AS entry_id FROM feed_items),
+f AS (SELECT fetch_id, row_number() OVER (PARTITION BY feed_url, entry_id
+                                          ORDER BY fetched_at, fetch_id) AS rn
+      FROM r WHERE entry_id IS NOT NULL),
+n AS (SELECT fetch_id, count(*) AS new_entries FROM f WHERE rn = 1 GROUP BY fetch_id)
+SELECT d.fetch_id, d.feed_url, d.fetched_at, d.delivered, coalesce(n.new_entries, 0) AS new_entries
+FROM d LEFT JOIN n ON d.fetch_id = n.fetch_id
+"""
+
+ENTRY_VERSION_HISTORY_SQL = f"""
+WITH k AS (
+  SELECT * FROM (SELECT feed_url, {ENTRY_ID_SQL} AS entry_id, description, fetched_at, fetch_id
+                 FROM feed_items)
+  WHERE entry_id IS NOT NULL AND description IS NOT NULL),
+v AS (SELECT feed_url, entry_id, description, min(fetched_at) AS first_seen_at,
+             max(fetched_at) AS last_seen_at, count(DISTINCT fetch_id) AS polls
+      FROM k GROUP BY feed_url, entry_id, description),
+f AS (SELECT k.feed_url, k.entry_id, k.description, min(k.fetch_id) AS first_fetch
+      FROM k JOIN v ON k.feed_url = v.feed_url AND k.entry_id = v.entry_id
+                   AND k.description = v.description AND k.fetched_at = v.first_seen_at
+      GROUP BY k.feed_url, k.entry_id, k.description)
+SELECT v.feed_url, v.entry_id,
+       row_number() OVER (PARTITION BY v.feed_url, v.entry_id
+                          ORDER BY v.first_seen_at, f.first_fetch, v.description) AS version_no,
+       v.description, v.first_seen_at, v.last_seen_at, v.polls
+FROM v JOIN f ON v.feed_url = f.feed_url AND v.entry_id = f.entry_id AND v.description = f.description
+"""
