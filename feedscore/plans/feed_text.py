@@ -108,7 +108,7 @@ SELECT description,
 FROM (SELECT DISTINCT description FROM feed_items WHERE description IS NOT NULL)
 """
 
-_TOKENS = """
+TOKENS_SQL = """
 list_filter(
   regexp_split_to_array(
     regexp_replace(regexp_replace(lower(description), '<[^>]*>', '', 'g'),
@@ -118,24 +118,24 @@ list_filter(
 """
 
 WORD_TOKENS_SQL = f"""
-SELECT description, {_TOKENS} AS tokens
+SELECT description, {TOKENS_SQL} AS tokens
 FROM (SELECT DISTINCT description FROM feed_items WHERE description IS NOT NULL)
 """
 
 
 
-def _squeeze_sql(word: str) -> str:
+def squeeze_sql(word: str) -> str:
     return f"regexp_replace({word}, '{LETTER_RUN}', left(regexp_extract({word}, '{LETTER_RUN}'), 2))"
 
 
 SQUEEZE_REPEATS_SQL = f"""
-SELECT token, {_squeeze_sql('token')} AS squeezed
-FROM (SELECT DISTINCT unnest({_TOKENS}) AS token
+SELECT token, {squeeze_sql('token')} AS squeezed
+FROM (SELECT DISTINCT unnest({TOKENS_SQL}) AS token
       FROM (SELECT DISTINCT description FROM feed_items WHERE description IS NOT NULL))
 """
 
 CLEAN_FEED_TEXT_SQL = f"""
 SELECT description,
-       array_to_string(list_transform({_TOKENS}, lambda w: {_squeeze_sql('w')}), ' ') AS content
+       array_to_string(list_transform({TOKENS_SQL}, lambda w: {squeeze_sql('w')}), ' ') AS content
 FROM (SELECT DISTINCT description FROM feed_items WHERE description IS NOT NULL)
 """

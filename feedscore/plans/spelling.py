@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscore.functions import text
 from feedscore.operators import entries, spelling
+from feedscore.plans import feed_text
 from feedscore.operators.joins import maybe_broadcast
 from feedscore.session import read_table
 from feedscore.sources import dictionary as dictionary_source
@@ -133,3 +134,17 @@ def spell_correct_labelled_posts(spark: SparkSession, tables_dir: str) -> DataFr
     return corrected_posts(
         read_table(spark, tables_dir, "labelled_posts"), load_dictionary(spark, tables_dir)
     )
+
+
+DICTIONARY_SCAN_SQL = """
+SELECT DISTINCT word FROM dictionary_lines WHERE word <> ''
+"""
+
+DICTIONARY_LOOKUP_SQL = f"""
+WITH d AS (SELECT DISTINCT description FROM feed_items WHERE description IS NOT NULL),
+w AS (SELECT DISTINCT description,
+             unnest(list_transform({feed_text.TOKENS_SQL}, lambda w: {feed_text.squeeze_sql('w')})) AS word
+      FROM d)
+SELECT word, word IN (SELECT word FROM dictionary_lines) AS known, count(*) AS descriptions
+FROM w GROUP BY word
+"""
