@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscore.operators.joins import fits_broadcast, maybe_broadcast
+from feedscore.operators.joins import maybe_broadcast
 from feedscore.session import ship_package
 
 WORDS_PER_TASK = 1_000
@@ -180,7 +180,8 @@ def correct_token_lists(df: DataFrame, key: list[str], tokens: str, dictionary:
     """
     occurrences = df.select(*key, F.posexplode(tokens).alias("pos", "word"))
     fixes = corrections(occurrences.select("word"), dictionary).select("word", "correction")
-    fixes = F.broadcast(fixes) if fits_broadcast(fixes) else fixes
+    # No size check here: counting the corrections would run the search twice. Adaptive
+    # execution broadcasts this side at run time when its shuffle output proves small.
     fixed = occurrences.join(fixes, "word", "left")
     regrouped = fixed.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("pos", "correction"))).alias("_fixed")
