@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import Tokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscore.functions import text
@@ -88,8 +88,6 @@ def build_dictionary_from_corpus(spark: SparkSession, tables_dir: str,
     )
     # A global top-k: each partition keeps its best ``size`` rows before the final merge.
     top = counts.orderBy(F.desc("occurrences"), F.asc("word")).limit(size)
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc("occurrences"), F.asc("word"))
     return top.select("word", "occurrences", F.row_number().over(order).alias("rank"))
 
