@@ -187,3 +187,29 @@ SELECT v.feed_url, v.entry_id,
        v.description, v.first_seen_at, v.last_seen_at, v.polls
 FROM v JOIN f ON v.feed_url = f.feed_url AND v.entry_id = f.entry_id AND v.description = f.description
 """
+
+# Publication dates in the accepted forms; the RFC 822 form loses its weekday and a GMT zone
+# becomes +0000 before strptime.
+PUB_DATE_SQL = r"""
+CASE WHEN regexp_full_match(pub_date, '(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), )?\d{2} (?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{4} \d{2}:\d{2}:\d{2} (?:[+-]\d{4}|GMT)')
+     THEN try_strptime(regexp_replace(regexp_replace(pub_date, '^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ', ''), 'GMT$', '+0000'),
+                       '%d %b %Y %H:%M:%S %z')
+     WHEN regexp_full_match(pub_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+     THEN try_strptime(pub_date || '+0000', '%Y-%m-%dT%H:%M:%SZ%z') END
+"""
+
+LATE_FEED_ENTRIES_SQL = f"""
+WITH r AS (SELECT feed_url, {ENTRY_ID_SQL} AS entry_id, fetched_at, fetch_id, description,
+                  links[1] AS link, pub_date FROM feed_items),
+f AS (SELECT *, row_number() OVER (PARTITION BY feed_url, entry_id
+                                   ORDER BY fetched_at NULLS FIRST, fetch_id NULLS FIRST,
+                                            description NULLS FIRST, link NULLS FIRST,
+                                            pub_date NULLS FIRST) AS rn
+      FROM r WHERE entry_id IS NOT NULL),
+p AS (SELECT feed_url, entry_id, {PUB_DATE_SQL} AS published_at, fetched_at AS first_fetched_at
+      FROM f WHERE rn = 1),
+l AS (SELECT *, epoch_us(first_fetched_at) / 1e6 - epoch_us(published_at) / 1e6 AS lag_s
+      FROM p WHERE published_at IS NOT NULL)
+SELECT feed_url, entry_id, published_at, first_fetched_at, lag_s / 3600 AS lag_hours
+FROM l WHERE lag_s > {LATE_AFTER_HOURS} * 3600
+"""
