@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscore.functions import dates, text
 from feedscore.operators import entries
+from feedscore.plans.feed_entries import PUB_DATE_SQL
 from feedscore.session import read_table
 
 
@@ -139,3 +140,8 @@ SELECT description,
        array_to_string(list_transform({TOKENS_SQL}, lambda w: {squeeze_sql('w')}), ' ') AS content
 FROM (SELECT DISTINCT description FROM feed_items WHERE description IS NOT NULL)
 """
+
+FEED_PUB_DATES_SQL = f"""
+SELECT pub_date, {PUB_DATE_SQL} AS published_at
+FROM (SELECT DISTINCT pub_date FROM feed_items WHERE pub_date IS NOT NULL)
+"""
