@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscore.llm.decontamination import benchmark_matches
+from feedscore.llm.fingerprints import edited_fingerprints
 from feedscore.llm.line_dedup import drop_repeated_lines
+from feedscore.llm.quality import fit_quality, quality_score
 from feedscore.llm.sharding import KEY_SPACE, shard_by_size
 from feedscore.llm.url_filter import PolicyRule, judge_urls
 from feedscore.session import read_table
 
 SHARDS = 8
 
+#: Documents with at least this chance of being good are kept.
+QUALITY_THRESHOLD = 0.3
+#: One document in so many, by a checksum of its id, is held out from fitting.
+HELD_OUT = 5
+
 URL_POLICY = [
     PolicyRule("org", "/", "allow"),
     PolicyRule("example.org", "/es/", "block"),
@@ -42,3 +50,28 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_POLICY).select(
         "page_id", "host", "path", "rule", "verdict", "learned_rule")
+
+
+def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and of an edited copy, and how alike they are."""
+    return edited_fingerprints(spark, read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, exactly or with some words edited."""
+    return benchmark_matches(spark, read_table(spark, tables_dir, "documents"),
+                             read_table(spark, tables_dir, "benchmark"))
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, from labels of four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out())
+    score = quality_score(spark, fit_quality(spark, docs, labels))
+    return docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"),
+                       score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
