@@ -98,3 +98,39 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total += hashes[k:len(hashes) - width + 1 + k] * np.uint64(pow(_PRIME, 2 * k + 1, 2**64))
     return mix(total)
+
+
+def shingles(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``width`` words within one text, and the place of each text's first run.
+
+    A text of fewer words has one run, of all its words; a text without words has none.
+    """
+    count = np.diff(firsts)
+    number = np.where(count >= width, count - width + 1, np.minimum(count, 1))
+    out = np.zeros(int(number.sum()), np.uint64)
+    places = np.concatenate(([0], np.cumsum(number)))
+    for size in range(1, width):
+        short = np.flatnonzero(count == size)
+        if len(short):
+            out[places[short]] = runs(hashes, size)[firsts[short]]
+    full = np.flatnonzero(count >= width)
+    if len(full):
+        number = number[full]
+        nth = np.arange(int(number.sum())) - np.repeat(np.cumsum(number) - number, number)
+        out[np.repeat(places[full], number) + nth] = runs(hashes, width)[np.repeat(firsts[full], number) + nth]
+    return out, places
+
+
+def label_repeats(names: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Names made unique within their text: the second occurrence differs from the first."""
+    owner = np.repeat(np.arange(len(firsts) - 1, dtype=np.uint64), np.diff(firsts))
+    keys = names ^ mix(owner + np.uint64(1))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    opens = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    at = np.arange(len(keys))
+    nth = at - np.maximum.accumulate(np.where(opens, at, 0))
+    again = nth > 0
+    out = names.copy()
+    out[order[again]] = mix(names[order[again]] + nth[again].astype(np.uint64))
+    return out

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedscore.llm.decontamination import benchmark_matches
 from feedscore.llm.fingerprints import edited_fingerprints
 from feedscore.llm.line_dedup import drop_repeated_lines
+from feedscore.llm.near_duplicates import near_duplicate_classes
+from feedscore.llm.pieces import encode_documents, piece_model_file
 from feedscore.llm.quality import fit_quality, quality_score
 from feedscore.llm.sharding import KEY_SPACE, shard_by_size
 from feedscore.llm.url_filter import PolicyRule, judge_urls
@@ -75,3 +77,13 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"),
                        score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicate_classes(spark, read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The piece ids of every document, and the text that decoding them gives."""
+    return encode_documents(spark, read_table(spark, tables_dir, "documents"), piece_model_file())
