@@ -118,9 +118,8 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     share = min(1.0, max_rows / max(labels.count(), 1))
     luck = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 30))
     labels = labels.where(luck <= share * (1 << 30))
-    labelled = docs.join(labels.select(F.col("doc_id").alias("_labelled")),
-                         F.col("doc_id") == F.col("_labelled"), "left_semi")
-    rows = (_statistics_table(spark, labelled).join(labels, "doc_id")
+    # Statistics of all texts are far smaller than the labelled texts: join those instead.
+    rows = (_statistics_table(spark, docs).join(labels, "doc_id")
             .withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0))
     return fit_statistics(spark, rows)
 
