@@ -9,6 +9,7 @@ from feedscore.llm.decontamination import benchmark_matches
 from feedscore.llm.fingerprints import edited_fingerprints
 from feedscore.llm.line_dedup import drop_repeated_lines
 from feedscore.llm.near_duplicates import near_duplicate_classes
+from feedscore.llm.passages import repeated_passages
 from feedscore.llm.pieces import encode_documents, piece_model_file
 from feedscore.llm.quality import fit_quality, quality_score
 from feedscore.llm.sharding import KEY_SPACE, shard_by_size
@@ -87,3 +88,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The piece ids of every document, and the text that decoding them gives."""
     return encode_documents(spark, read_table(spark, tables_dir, "documents"), piece_model_file())
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document holds too, nearly or exactly."""
+    return repeated_passages(spark, read_table(spark, tables_dir, "documents"))
