@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscore.llm.blocks import text_blocks
+from feedscore.llm.suffixes import heads, sort_suffixes
 from feedscore.session import ship_package
 
 SPACE = "▁"
@@ -30,43 +31,12 @@ BATCH_BYTES, REMEMBERED_WORDS = 4 << 20, 200_000
 LONG_WORD = 200
 #: Bytes of a piece at most, so that a start and a length fit one number.
 _SPAN = 64
+_PIECE_BITS = 22
 _NEVER = np.int64(1) << 40
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _END = 0xFF  # never occurs in UTF-8
 
 
-def _heads(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as numbers that sort like the bytes."""
-    out = np.zeros(len(at), np.uint64)
-    for k in range(8):
-        out = out << np.uint64(8) | text[at + k]
-    return out
-
-
-def suffix_array(text: np.ndarray, size: int, depth: int) -> np.ndarray:
-    """Places 0 to ``size`` in the order of their next ``depth`` bytes; ``text`` is padded."""
-    keys = _heads(text, np.arange(size))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    group = np.concatenate(([0], np.cumsum(keys[1:] != keys[:-1]))) if size else order
-    for seen in range(8, depth, 8):
-        tied = np.zeros(size, bool)
-        tied[1:] = group[1:] == group[:-1]
-        tied[:-1] |= tied[1:]
-        rest = np.flatnonzero(tied)
-        if not len(rest):
-            break
-        keys = _heads(text, np.minimum(order[rest] + seen, len(text) - 8))
-        inner = np.lexsort((keys, group[rest]))
-        order[rest] = order[rest[inner]]
-        new = np.zeros(size, np.int64)
-        new[1:] = group[1:] != group[:-1]
-        keys, owner = keys[inner], group[rest]
-        new[rest[1:]] |= (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-        group = np.cumsum(new)
-    return order
-
-
 class PieceModel:
     """Vocabulary and scores of a byte-pair SentencePiece model with byte fallback."""
 
@@ -106,11 +76,11 @@ class PieceModel:
 
     def edges(self, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """All occurrences of all pieces, sorted: start * 64 + length, and the piece's number."""
-        order = suffix_array(text, size, self.depth)
+        order, _ = sort_suffixes(text, np.arange(size), self.depth)
         first, last = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), size)
         for part in range(self.depth // 8):
             more = np.flatnonzero((self.sizes > 8 * part) & (first < last))
-            keys = _heads(text, np.minimum(order + 8 * part, len(text) - 8)) if part == 0 else None
+            keys = heads(text, np.minimum(order + 8 * part, len(text) - 8)) if part == 0 else None
             if part == 0:
                 first[more] = np.searchsorted(keys, self.low[more, 0], "left")
                 last[more] = np.searchsorted(keys, self.high[more, 0], "right")
@@ -119,7 +89,7 @@ class PieceModel:
                 low, high = first[more].copy(), last[more].copy()
                 while (open_ := low < high).any():
                     middle = np.where(open_, (low + high) // 2, 0)
-                    key = _heads(text, np.minimum(order[middle] + 8 * part, len(text) - 8))
+                    key = heads(text, np.minimum(order[middle] + 8 * part, len(text) - 8))
                     below = (key <= goal[more, part]) if right else (key < goal[more, part])
                     low, high = np.where(open_ & below, middle + 1, low), np.where(open_ & ~below, middle, high)
                 found = low if right else low.copy()
@@ -132,8 +102,9 @@ class PieceModel:
         piece = np.repeat(np.arange(len(self.ids)), count)
         nth = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
         keys = order[np.repeat(first, count) + nth] * _SPAN + self.sizes[piece]
-        by_place = np.argsort(keys)
-        return keys[by_place], piece[by_place]
+        # One number holds place, length and piece, so a plain sort orders the edges.
+        keys = np.sort(keys << _PIECE_BITS | piece)
+        return keys >> _PIECE_BITS, keys & (1 << _PIECE_BITS) - 1
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of every word, as little 32-bit integers."""
@@ -180,7 +151,9 @@ class PieceModel:
             moved = np.cumsum(keep) - 1
             start, end, word, ranks = start[keep], end[keep], word[keep], ranks[keep]
             hit = moved[hit]
-            changed = np.unique(np.concatenate((hit, hit[hit > 0] - 1)))
+            touched = np.zeros(len(start), bool)
+            touched[hit] = touched[np.maximum(hit - 1, 0)] = True
+            changed = np.flatnonzero(touched)
             after = np.minimum(changed + 1, len(start) - 1)
             ranks[changed] = rank(start[changed], end[after], (word[changed] == word[after]) & (after > changed))
         start, end = (np.concatenate(x) for x in zip(*done)) if done else (start, start)

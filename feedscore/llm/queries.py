@@ -13,6 +13,7 @@ from feedscore.llm.passages import repeated_passages
 from feedscore.llm.pieces import encode_documents, piece_model_file
 from feedscore.llm.quality import fit_quality, quality_score
 from feedscore.llm.sharding import KEY_SPACE, shard_by_size
+from feedscore.llm.substrings import drop_repeated_substrings
 from feedscore.llm.url_filter import PolicyRule, judge_urls
 from feedscore.session import read_table
 
@@ -93,3 +94,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of 50 words or more that an earlier document holds too, nearly or exactly."""
     return repeated_passages(spark, read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    return drop_repeated_substrings(spark, read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
