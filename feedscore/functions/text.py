@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 TAG = r"<[^>]*>"
 URL = r"(?:www\.|https?://)[^ ]+"
 SEPARATORS = r"[\p{Punct} \t\r\n]+"
-WORD = r"^[a-z]+$"
+WORD = r"\A[a-z]+\z"
 FIRST_RUN = r"^(.*?(.)\2)\2+"
 
 

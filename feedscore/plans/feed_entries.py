@@ -17,6 +17,10 @@ def entry_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered row with its entry key, description and first link."""
     return entries.entry_fields(read_table(spark, tables_dir, "feed_items"))
 
+# Times in full, so that rows which differ in microseconds differ in their digest.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 
 def entry_dedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: rows, exact repeats, polls, entries, keyless rows and revised entries."""
@@ -25,7 +29,7 @@ def entry_dedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
             "pub_date", "author", "categories"]
     # Exact repeats: rows minus distinct rows. Rows are compared by a digest of all columns,
     # so the shuffle carries 64-character keys instead of whole descriptions.
-    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    digest = F.sha2(F.to_json(F.struct(*cols), EXACT_TIMES), 256)
     per_feed = items.groupBy("feed_url").agg(
         F.count("*").alias("rows"),
         F.count_distinct(digest).alias("distinct_rows"),
@@ -56,7 +60,7 @@ def entries_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "feed_items")
     cols = ["fetch_id", "feed_url", "fetched_at", "guid", "links", "title", "description",
             "pub_date", "author", "categories"]
-    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    digest = F.sha2(F.to_json(F.struct(*cols), EXACT_TIMES), 256)
     # A poll's rows share feed_url and fetched_at; min keeps the choice stable if they do not.
     polls = items.groupBy("fetch_id").agg(
         F.min("feed_url").alias("feed_url"),

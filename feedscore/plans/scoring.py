@@ -110,7 +110,7 @@ def feed_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and hour of first fetch: entries, positive ones and mean probability."""
     scored = scored_entries(spark, tables_dir)
-    return scored.groupBy("feed_url", F.date_trunc("hour", "first_fetched_at").alias("hour_start")).agg(
+    return scored.groupBy("feed_url", F.window("first_fetched_at", "1 hour").start.alias("hour_start")).agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("sentiment") == "Positive").alias("positive"),
         F.avg("probability").alias("mean_probability"),
@@ -120,7 +120,7 @@ def feed_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC publication day: entries, positive ones and their share."""
     scored = scored_entries(spark, tables_dir).where(F.col("published_at").isNotNull())
-    daily = scored.groupBy(F.date_trunc("day", "published_at").alias("day")).agg(
+    daily = scored.groupBy(F.window("published_at", "1 day").start.alias("day")).agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("sentiment") == "Positive").alias("positive"),
     )

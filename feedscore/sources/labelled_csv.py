@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMA = "label DOUBLE, text STRING"
-# Java regex: a comma followed by an even number of quotes, i.e. outside quotes.
-FIELD_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED = r'(?s)^"(.*)"$'
-NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+# Stands for a comma between fields while a line is split; no text file holds it.
+FIELD_BREAK = "\x00,\x00"
+QUOTED = r'(?s)^"(.*)"\z'
+NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 REASONS = ("blank", "unterminated_quote", "field_count", "bad_label", "empty_text")
 
 
+def _fields(line):
+    """Splits at the commas outside quotes: every second piece between quotes is outside."""
+    pieces = F.transform(F.split(line, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_BREAK))).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), FIELD_BREAK, -1)
+
+
 def _unquote(field):
     inner = F.regexp_extract(field, QUOTED, 1)
     return F.when(field.rlike(QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -34,7 +41,7 @@ def _unquote(field):
 def parse_line(line):
     """Struct ``(label, text, reason)`` of one CSV data line; reason is null when kept."""
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    fields = F.split(line, FIELD_COMMA, -1)
+    fields = _fields(line)
     label_text = _unquote(F.get(fields, 0))
     text = _unquote(F.get(fields, 1))
     reason = (

@@ -19,7 +19,8 @@ def new_version_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs_list(spark: SparkSession, table_dir: str) -> list[tuple[str, bool]]:
+def list_folders(spark: SparkSession, table_dir: str) -> list[tuple[str, bool]]:
+    """Every entry of a folder, and whether it is a folder that was written completely."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -36,7 +37,7 @@ def _fs_list(spark: SparkSession, table_dir: str) -> list[tuple[str, bool]]:
 
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     """The newest complete version folder of a table, or None."""
-    versions = sorted(p for p, ok in _fs_list(spark, table_dir) if ok and "/version=" in p)
+    versions = sorted(p for p, ok in list_folders(spark, table_dir) if ok and "/version=" in p)
     return versions[-1] if versions else None
 
 
@@ -86,7 +87,7 @@ def load_latest_model(spark: SparkSession, models_dir: str):
 def latest_batch_versions(spark: SparkSession, root: str) -> list[str]:
     """The current version folder of every ``batch_id=<n>`` folder under ``root``."""
     found = []
-    for child, _ in _fs_list(spark, root):
+    for child, _ in list_folders(spark, root):
         if "/batch_id=" in child:
             latest = latest_version_path(spark, child)
             if latest:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedscore.functions.dates import parse_pub_date
 from feedscore.operators import entries
+from feedscore.sources.tables import list_folders
 
 ITEM_SCHEMA = (
     "fetch_id BIGINT, feed_url STRING, fetched_at TIMESTAMP, guid STRING, links ARRAY<STRING>, "
@@ -50,20 +51,34 @@ def new_entries(items: DataFrame) -> DataFrame:
     return _keyed(items).dropDuplicates(entries.KEY).select(*NEW_ENTRY_COLUMNS)
 
 
-def fresh_entries(items: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Each entry once while its publication time is within ``horizon`` of the newest seen.
+def fresh_to_parquet(items: DataFrame, out: str, checkpoint: str, horizon: str = DEFAULT_HORIZON,
+                     available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+    """Writes each entry once to ``out``, remembering keys for ``horizon`` after publication.
 
-    Rows without a parseable publication date use their fetch time. A key is forgotten once
-    the watermark passes it, so a repeat arriving later than the horizon passes again.
+    A micro-batch is compared only with entries published within ``horizon`` before its
+    earliest fetch, which partition pruning finds by publication day. An entry older than that
+    passes again when it is delivered again; none is lost, whatever dates feeds write. Entries
+    without a parseable publication date use their fetch time. A replayed batch overwrites its
+    own folder and ignores it when looking for earlier ones.
     """
-    keyed = _keyed(items).withColumn(
-        "published_at", F.coalesce(parse_pub_date("pub_date"), F.col("fetched_at"))
-    )
-    return (
-        keyed.withWatermark("published_at", horizon)
-        .dropDuplicatesWithinWatermark(entries.KEY)
-        .select(*NEW_ENTRY_COLUMNS, "published_at")
-    )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed = _keyed(batch).withColumn(
+            "published_at", F.coalesce(parse_pub_date("pub_date"), F.col("fetched_at")))
+        fresh = keyed.dropDuplicates(entries.KEY).select(*NEW_ENTRY_COLUMNS, "published_at")
+        folders = [path for path, _ in list_folders(spark, out) if "/batch_id=" in path]
+        earlier = [path for path in folders if int(path.rsplit("=", 1)[1]) < batch_id]
+        if earlier:
+            since = batch.agg(F.min("fetched_at") - F.expr(f"interval {horizon}")).first()[0]
+            seen = (spark.read.option("basePath", out).parquet(*earlier)
+                    .where((F.col("published_day") >= F.to_date(F.lit(since))) & (F.col("published_at") >= since)))
+            fresh = fresh.join(seen.select(*entries.KEY), entries.KEY, "left_anti")
+        (fresh.withColumn("published_day", F.to_date("published_at")).write.mode("overwrite")
+         .partitionBy("published_day").parquet(f"{out.rstrip('/')}/batch_id={batch_id}"))
+
+    writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def first_sightings(items: DataFrame) -> DataFrame:

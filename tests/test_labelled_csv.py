@@ -1,5 +1,7 @@
 """The labelled CSV grammar: kept lines and the reasons for dropped ones."""
 
+from pyspark.sql import functions as F
+
 from feedscore.sources import labelled_csv
 
 LINES = [
@@ -58,3 +60,12 @@ def test_training_job_reads_the_rows_the_scan_keeps(spark, sf001):
     assert report["train_rows"] + report["test_rows"] == kept
     assert abs(report["test_rows"] - 0.3 * kept) <= 3 * (0.21 * kept) ** 0.5
     assert report["accuracy"] == report["correct"] / report["test_rows"]
+
+
+def test_a_long_quoted_line_with_many_quotes_is_kept(spark):
+    # Made-up text: 20,000 escaped quotes and commas in one field.
+    line = '1,"' + 'say ""hi"", ' * 10_000 + '"'
+    row = spark.createDataFrame([(line,)], "line string").select(
+        labelled_csv.parse_line(F.col("line")).alias("p")).first().p
+    assert (row.label, row.reason) == (1.0, None)
+    assert row.text == 'say "hi", ' * 10_000

@@ -70,3 +70,12 @@ def test_whitespace_terms_match_ml_tokenizer(spark):
     ours = ml.select("id", "words", text.whitespace_terms("text").alias("ours")).collect()
     for r in ours:
         assert r["ours"] == r["words"], samples[r["id"]]
+
+
+def test_words_and_dates_end_where_the_text_ends(spark):
+    from feedscore.functions.dates import parse_pub_date
+
+    row = spark.createDataFrame([("good\u2028 fine", "2026-03-02T10:01:00Z\n")], "t string, d string").select(
+        text.word_tokens("t").alias("words"), parse_pub_date("d").alias("date")).first()
+    assert row.words == ["fine"]
+    assert row.date is None
