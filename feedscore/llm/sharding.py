@@ -89,10 +89,13 @@ def shard_by_size(spark: SparkSession, records: DataFrame, shards: int) -> DataF
     ranged = (cut.transform(records.withColumn("_key", F.col("key").cast("double"))).drop("_key")
               .withColumn("_range", F.col("_range").cast("int")))
 
-    # Overfull ranges are subdivided by a hash of the id, so that no task orders one alone.
+    # Overfull ranges are subdivided by a hash of the id, so that no task orders one alone; one
+    # that outweighs a shard gives pieces of a sixteenth of a shard, to fill several evenly.
     full = max(1_000, 2 * ceil(total.rows / ranges))
-    pieces = (ranged.groupBy("_range").agg(F.count("*").alias("rows"))
-              .select("_range", F.ceil(F.col("rows") / full).alias("_pieces")))
+    weight = F.col("bytes") * shards / max(total.bytes, 1)
+    pieces = (ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+              .select("_range", F.greatest(F.ceil(F.col("rows") / full),
+                                           F.when(weight > 1, F.ceil(weight * 16))).alias("_pieces")))
     pieced = (ranged.join(F.broadcast(pieces), "_range")
               .withColumn("_piece", F.pmod(F.xxhash64("id", "size"), F.col("_pieces"))))
     totals = pieced.groupBy("_range", "_piece").agg(F.sum("size"), F.count("*")).collect()
