@@ -22,12 +22,25 @@ from feedscore.llm.suffixes import sort_suffixes
 from feedscore.session import ship_package
 
 #: Bytes of a repeated string, and of the strings among which minimizers are chosen.
-LENGTH, GRAM = 50, 14
+LENGTH, GRAM = 50, 11
 #: Bytes of text per bucket; buckets grow in number, not in size.
 BUCKET_BYTES = 6 << 20
+#: Text packed at once, and text worked on at once: arrays of the latter fit a CPU's cache.
+PACKAGE_BYTES, CACHED_BYTES = 4 << 20, 1 << 17
+#: Within a bucket 24 bits tell minimizers apart well enough to skip most that are unique.
+_NAME_MASK = (1 << 24) - 1
 _FIELDS = (("doc_id", np.int64), ("at", np.int32), ("windows", np.int32), ("name", np.uint32))
 
 
+def _small_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about CACHED_BYTES together; a longer text is a range of its own."""
+    at = 0
+    while at < len(offsets) - 1:
+        end = int(np.searchsorted(offsets, offsets[at] + CACHED_BYTES, "right")) - 1
+        yield at, (end := min(max(end, at + 1), len(offsets) - 1))
+        at = end
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The bytes of many ranges, end to end."""
     before = np.cumsum(sizes) - sizes
@@ -54,19 +67,27 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple:
 
 
 def _pack(fields: list[np.ndarray], data: np.ndarray) -> bytes:
-    """Segments as one compressed value: their number, their fields, their bytes."""
-    parts = [np.array([len(fields[0]), len(data)], np.int64), *fields, data]
-    raw = b"".join(p.tobytes() for p in parts)
-    return np.int64(len(raw)).tobytes() + pa.Codec("zstd").compress(raw, asbytes=True)
+    """Segments as one compressed value: their number, their fields, their bytes.
+
+    Fields are stored as differences, lowest bytes of all first, which compresses best.
+    """
+    parts = [np.array([len(fields[0]), len(data)], np.int64).tobytes()]
+    for values, (_, kind) in zip(fields, _FIELDS):
+        steps = np.diff(values.astype(kind), prepend=kind(0))
+        parts.append(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes())
+    raw = b"".join([*parts, data.tobytes()])
+    return np.int64(len(raw)).tobytes() + pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
 def _unpack(value: bytes) -> tuple[list[np.ndarray], np.ndarray]:
     raw = pa.Codec("zstd").decompress(value[8:], int(np.frombuffer(value[:8], np.int64)[0]), asbytes=True)
-    count, size = np.frombuffer(raw, np.int64, 2)
+    count, size = np.frombuffer(raw, np.int64, 2).tolist()
     at, fields = 16, []
     for _, kind in _FIELDS:
-        fields.append(np.frombuffer(raw, kind, count, at))
-        at += fields[-1].nbytes
+        width = np.dtype(kind).itemsize
+        steps = np.frombuffer(raw, np.uint8, count * width, at).reshape(width, count).T
+        fields.append(np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind))
+        at += count * width
     return fields, np.frombuffer(raw, np.uint8, size, at)
 
 
@@ -116,20 +137,25 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int =
     buckets = (docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0) // BUCKET_BYTES + 1
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches, block_bytes=4 << 20):
-            text, start, windows, names = segments(data, offsets, length)
+        for rows, data, offsets in text_blocks(batches, block_bytes=PACKAGE_BYTES):
+            parts = []
+            for at, end in _small_blocks(offsets):
+                text, start, windows, names = segments(
+                    data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], length)
+                parts.append((text + at, start + offsets[at], windows, names))
+            text, start, windows, names = (np.concatenate(x) for x in zip(*parts))
             if not len(text):
                 continue
             ids = rows.column("doc_id").to_numpy()[text]
             names = mix(names)
             bucket = (names >> np.uint64(32)) % np.uint64(buckets)
+            names = names & np.uint64(_NAME_MASK)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)).tolist()
             out = []
             for a, b in zip(cuts, [*cuts[1:], len(order)]):
                 own = order[a:b]
-                values = (ids[own], start[own] - offsets[text[own]], windows[own], names[own])
-                out.append(_pack([v.astype(kind) for v, (_, kind) in zip(values, _FIELDS)],
+                out.append(_pack([ids[own], start[own] - offsets[text[own]], windows[own], names[own]],
                                  _gather(data, start[own], windows[own] + length - 1)))
             yield pa.record_batch({"bucket": pa.array(bucket[order[cuts]].astype(np.int64)),
                                    "segments": pa.array(out, pa.binary())})
