@@ -2,9 +2,9 @@
 
 Every window of ``length`` bytes belongs to the bucket of its minimizer, the string of least
 hash inside it, so equal windows of any two documents meet in one bucket. Neighbouring windows
-with one minimizer travel together as a segment. Each bucket sorts the suffixes of its
-segments; suffixes that agree in ``length`` bytes form a group, and all but those of the
-group's first document are repeats.
+with one minimizer travel together as a segment, and equal segments of one block of documents
+as one. Each bucket builds suffix arrays of its segments; suffixes that agree in ``length``
+bytes stand together there, and all but those of the smallest document are repeats.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscore.llm.blocks import mix, range_hashes, text_blocks
-from feedscore.llm.suffixes import sort_suffixes
+from feedscore.llm.lyndon import equal_heads, suffix_array
 from feedscore.session import ship_package
 
 #: Bytes of a repeated string, and of the strings among which minimizers are chosen.
@@ -27,9 +27,12 @@ LENGTH, GRAM = 50, 14
 BUCKET_BYTES = 6 << 20
 #: Text packed at once, and text worked on at once: arrays of the latter fit a CPU's cache.
 PACKAGE_BYTES, CACHED_BYTES = 4 << 20, 1 << 17
+#: Segment bytes compared at once, and text of one suffix array, unless one minimizer has more.
+PART_BYTES, SORTED_BYTES = 1 << 20, 1 << 14
 #: Within a bucket 24 bits tell minimizers apart well enough to skip most that are unique.
 _NAME_MASK = (1 << 24) - 1
-_FIELDS = (("doc_id", np.int64), ("at", np.int32), ("windows", np.int32), ("name", np.uint32))
+#: Windows and minimizer of each segment; document, place and segment of each occurrence.
+_KINDS = (np.int32, np.uint32, np.int64, np.int32, np.int32)
 
 
 def _small_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -41,10 +44,10 @@ def _small_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of many ranges, end to end."""
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of many ranges, end to end."""
     before = np.cumsum(sizes) - sizes
-    return data[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple:
@@ -67,12 +70,12 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple:
 
 
 def _pack(fields: list[np.ndarray], data: np.ndarray) -> bytes:
-    """Segments as one compressed value: their number, their fields, their bytes.
+    """The fields of some segments and their bytes as one compressed value.
 
     Fields are stored as differences, lowest bytes of all first, which compresses best.
     """
-    parts = [np.array([len(fields[0]), len(data)], np.int64).tobytes()]
-    for values, (_, kind) in zip(fields, _FIELDS):
+    parts = [np.array([len(fields[0]), len(fields[-1]), len(data)], np.int64).tobytes()]
+    for values, kind in zip(fields, _KINDS):
         steps = np.diff(values.astype(kind), prepend=kind(0))
         parts.append(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes())
     raw = b"".join([*parts, data.tobytes()])
@@ -81,9 +84,9 @@ def _pack(fields: list[np.ndarray], data: np.ndarray) -> bytes:
 
 def _unpack(value: bytes) -> tuple[list[np.ndarray], np.ndarray]:
     raw = pa.Codec("zstd").decompress(value[8:], int(np.frombuffer(value[:8], np.int64)[0]), asbytes=True)
-    count, size = np.frombuffer(raw, np.int64, 2).tolist()
-    at, fields = 16, []
-    for _, kind in _FIELDS:
+    strings, occurrences, size = np.frombuffer(raw, np.int64, 3).tolist()
+    at, fields = 24, []
+    for kind, count in zip(_KINDS, [strings] * 2 + [occurrences] * 3):
         width = np.dtype(kind).itemsize
         steps = np.frombuffer(raw, np.uint8, count * width, at).reshape(width, count).T
         fields.append(np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind))
@@ -91,35 +94,105 @@ def _unpack(value: bytes) -> tuple[list[np.ndarray], np.ndarray]:
     return fields, np.frombuffer(raw, np.uint8, size, at)
 
 
+def _parts(names: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices of about ``limit`` bytes that never part equal neighbouring names."""
+    ends = np.flatnonzero(np.append(names[1:] != names[:-1], True)) + 1
+    total = np.cumsum(sizes)
+    at = 0
+    while at < len(names):
+        full = np.searchsorted(total[ends - 1], total[at] - sizes[at] + limit, "right") - 1
+        end = int(ends[max(full, np.searchsorted(ends, at, "right"))])
+        yield slice(at, end)
+        at = end
+
+
+def _related(text: np.ndarray, sizes: np.ndarray, names: np.ndarray, length: int) -> np.ndarray:
+    """Which of some different strings may share a window with another.
+
+    A shared window holds the minimizer and, before or after it, half of the other bytes.
+    """
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    places = np.arange(len(text) - GRAM + 1)
+    grams = mix(range_hashes(text, places, places + GRAM)) & np.uint64(_NAME_MASK)
+    at = np.flatnonzero(grams == names[owner[:len(grams)]])
+    half = (length - GRAM + 1) // 2
+    related = np.zeros(len(sizes), bool)
+    for first, last in ((at - half, at + GRAM), (at, at + GRAM + half)):
+        inside = (first >= (ends - sizes)[owner[at]]) & (last <= ends[owner[at]])
+        if not inside.any():
+            continue
+        seeds, owners = range_hashes(text, first[inside], last[inside]), owner[at[inside]]
+        order = np.argsort(seeds, kind="stable")
+        seeds, owners = seeds[order], owners[order]
+        opens = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+        several = np.minimum.reduceat(owners, opens) != np.maximum.reduceat(owners, opens)
+        related[owners[np.repeat(several, np.diff(np.append(opens, len(owners))))]] = True
+    return np.flatnonzero(related)
+
+
+def _first_documents(text: np.ndarray, windows: np.ndarray, names: np.ndarray, ids: np.ndarray,
+                     length: int) -> np.ndarray:
+    """The smallest document that holds each window of some strings, given each string's smallest."""
+    sizes = windows + length - 1
+    begins = np.cumsum(sizes) - sizes
+    _, one, kind = np.unique(range_hashes(text, begins, begins + sizes), return_index=True, return_inverse=True)
+    first = ids[one]
+    np.minimum.at(first, kind, ids)
+    one_windows = windows[one]
+    places = np.cumsum(one_windows) - one_windows
+    low = np.repeat(first, one_windows)
+    related = _related(text[_ranges(begins[one], sizes[one])], sizes[one], names[one], length)
+    related = related[np.argsort(names[one[related]], kind="stable")]
+    for part in _parts(names[one[related]], sizes[one[related]], SORTED_BYTES):
+        own = related[part]
+        string = text[_ranges(begins[one[own]], sizes[one[own]])]
+        count, size = one_windows[own], sizes[one[own]]
+        # Where in ``low`` the window that starts at each byte has its place, if one does.
+        slot = np.full(len(string), -1)
+        slot[_ranges(np.cumsum(size) - size, count)] = _ranges(places[own], count)
+        order = suffix_array(string.tobytes())
+        order = order[slot[order] >= 0]
+        opens = np.flatnonzero(~equal_heads(string, order, length))
+        order = slot[order]
+        low[order] = np.repeat(np.minimum.reduceat(low[order], opens), np.diff(np.append(opens, len(order))))
+    return low[_ranges(places[kind], windows)]
+
+
 def _repeats(fields: list[np.ndarray], data: np.ndarray, length: int) -> tuple:
     """(doc_id, first, end) of the byte ranges that a smaller document of the bucket holds."""
-    ids, at, windows, names = fields
-    sizes = windows.astype(np.int64) + length - 1
+    windows, names, ids, at, string = fields
+    windows = windows.astype(np.int64)
+    sizes = windows + length - 1
     begins = np.cumsum(sizes) - sizes
+    first, last = np.full(len(windows), np.iinfo(np.int64).max), np.full(len(windows), np.iinfo(np.int64).min)
+    np.minimum.at(first, string, ids)
+    np.maximum.at(last, string, ids)
     # Segments whose minimizer no other document has cannot repeat.
     order = np.argsort(names, kind="stable")
     opens = np.flatnonzero(np.append(True, np.diff(names[order]) != 0))
-    several = np.minimum.reduceat(ids[order], opens) != np.maximum.reduceat(ids[order], opens)
+    several = np.minimum.reduceat(first[order], opens) != np.maximum.reduceat(last[order], opens)
     kept = order[np.repeat(several, np.diff(np.append(opens, len(order))))]
     if not len(kept):
         return ids[:0], at[:0], at[:0]
-    ids, at, windows, sizes = ids[kept], at[kept], windows[kept].astype(np.int64), sizes[kept]
-    text = np.append(_gather(data, begins[kept], sizes), np.zeros(8, np.uint8))
-    begins = np.cumsum(sizes) - sizes
-    nth = np.arange(int(windows.sum())) - np.repeat(np.cumsum(windows) - windows, windows)
-    starts = np.repeat(begins, windows) + nth
-    order, group = sort_suffixes(text, starts, length)
-    owner = np.searchsorted(begins, order, "right") - 1
-    opens = np.flatnonzero(np.append(True, np.diff(group) != 0))
-    first = np.repeat(np.minimum.reduceat(ids[owner], opens), np.diff(np.append(opens, len(order))))
-    again = np.sort(order[ids[owner] > first])
-    if not len(again):
+    low = np.concatenate([
+        _first_documents(data[_ranges(begins[own], sizes[own])], windows[own], names[own].astype(np.uint64),
+                         first[own], length)
+        for own in (kept[part] for part in _parts(names[kept], sizes[kept], PART_BYTES))])
+    places = np.full(len(windows), -1)
+    places[kept] = np.cumsum(windows[kept]) - windows[kept]
+    least = np.full(len(windows), np.iinfo(np.int64).max)
+    least[kept] = np.minimum.reduceat(low, places[kept])
+    later = np.flatnonzero(ids > least[string])
+    if not len(later):
         return ids[:0], at[:0], at[:0]
-    owner = np.searchsorted(begins, again, "right") - 1
-    opens = np.flatnonzero(np.append(True, (np.diff(again) != 1) | (np.diff(owner) != 0)))
-    last = np.append(opens[1:], len(again)) - 1
-    place = at[owner[opens]] + again[opens] - begins[owner[opens]]
-    return ids[owner[opens]], place, place + (last - opens) + length
+    ids, at, string = ids[later], at[later].astype(np.int64), string[later]
+    count = windows[string]
+    again = low[_ranges(places[string], count)] < np.repeat(ids, count)
+    owner, place = np.repeat(np.arange(len(ids)), count)[again], _ranges(at, count)[again]
+    new = np.append(True, (np.diff(place) != 1) | (np.diff(owner) != 0))
+    opens, ends = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True))
+    return ids[owner[opens]], place[opens], place[ends] + length
 
 
 def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -140,28 +213,38 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int =
         for rows, data, offsets in text_blocks(batches, block_bytes=PACKAGE_BYTES):
             parts = []
             for at, end in _small_blocks(offsets):
-                text, start, windows, names = segments(
-                    data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], length)
-                parts.append((text + at, start + offsets[at], windows, names))
-            text, start, windows, names = (np.concatenate(x) for x in zip(*parts))
+                block = data[offsets[at]:offsets[end]]
+                text, start, windows, names = segments(block, offsets[at:end + 1] - offsets[at], length)
+                whole = range_hashes(block, start, start + windows + length - 1)
+                parts.append((text + at, start + offsets[at], windows, names, whole))
+            text, start, windows, names, whole = (np.concatenate(x) for x in zip(*parts))
             if not len(text):
                 continue
             ids = rows.column("doc_id").to_numpy()[text]
+            _, one, string = np.unique(whole, return_index=True, return_inverse=True)
             names = mix(names)
             bucket = (names >> np.uint64(32)) % np.uint64(buckets)
-            names = names & np.uint64(_NAME_MASK)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)).tolist()
+            # Strings by bucket and first occurrence, occurrences by bucket and place.
+            by_bucket = np.lexsort((one, bucket[one]))
+            one, rank = one[by_bucket], np.empty(len(one), np.int64)
+            rank[by_bucket] = np.arange(len(one))
+            string, order = rank[string], np.argsort(bucket, kind="stable")
+            used, cuts = np.unique(bucket[one], return_index=True)
+            ends, places = [*cuts[1:].tolist(), len(one)], np.searchsorted(bucket[order], used).tolist()
             out = []
-            for a, b in zip(cuts, [*cuts[1:], len(order)]):
-                own = order[a:b]
-                out.append(_pack([ids[own], start[own] - offsets[text[own]], windows[own], names[own]],
-                                 _gather(data, start[own], windows[own] + length - 1)))
-            yield pa.record_batch({"bucket": pa.array(bucket[order[cuts]].astype(np.int64)),
+            for a, b, c, d in zip(cuts.tolist(), ends, places, [*places[1:], len(order)]):
+                own, seen = one[a:b], order[c:d]
+                fields = [windows[own], names[own] & np.uint64(_NAME_MASK), ids[seen],
+                          start[seen] - offsets[text[seen]], string[seen] - a]
+                out.append(_pack(fields, data[_ranges(start[own], windows[own] + length - 1)]))
+            yield pa.record_batch({"bucket": pa.array(used.astype(np.int64)),
                                    "segments": pa.array(out, pa.binary())})
 
     def find(table: pa.Table) -> pa.Table:
-        packed = [_unpack(value) for value in table.column("segments").to_pylist()]
+        packed, strings = [_unpack(value) for value in table.column("segments").to_pylist()], 0
+        for own, _ in packed:
+            own[-1] += strings
+            strings += len(own[0])
         fields = [np.concatenate(x) for x in zip(*(p[0] for p in packed))]
         ids, first, end = _repeats(fields, np.concatenate([p[1] for p in packed]), length)
         return pa.table({"doc_id": ids, "first": first.astype(np.int64), "end": end.astype(np.int64)})
