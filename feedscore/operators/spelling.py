@@ -6,13 +6,14 @@ code-point order. The search is exact and distributed:
 
 1. Known words pass through a semi join with the dictionary (broadcast when its size is
    checked, else a shuffle join).
-2. Distinct unknown words are hashed into buckets of bounded size and the dictionary is cut
-   into chunks of bounded size. Each (bucket, chunk) group is one task: it computes, for each
+2. Words one edit from a dictionary word are found by an equi-join on the forms that both
+   take when they lose a letter.
+3. The other words are hashed into buckets of bounded size and the dictionary is cut into chunks of bounded size. Each (bucket, chunk) group is one task: it computes, for each
    of its words, the nearest word of its chunk with a NumPy dynamic programme vectorised over
    all chunk words of one length, visiting lengths in order of their difference from the
    word's length and stopping once that difference alone exceeds the best distance found.
    Only one row per word and chunk leaves the task; no pair is materialised.
-3. Per word, the best chunk answer wins (``min`` of ``(distance, correction)``).
+4. Per word, the best chunk answer wins (``min`` of ``(distance, correction)``).
 
 Corrections are then joined back to word occurrences by word, in order.
 """
@@ -27,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscore.operators.joins import maybe_broadcast
-from feedscore.session import ship_package
+from feedscore.session import fresh_dir, ship_package
 
-WORDS_PER_TASK = 1_000
+WORDS_PER_TASK = 500
 DICTIONARY_CHUNK = 200_000
 NEAREST_SCHEMA = "word string, correction string, distance int"
 
@@ -124,36 +125,66 @@ def _nearest_groups(words: pd.DataFrame, dictionary: pd.DataFrame) -> pd.DataFra
     return out.dropna(subset=["correction"]).astype({"distance": "int32"})
 
 
+def _deletions(word: str) -> Column:
+    """The word and every string that deleting one of its letters gives."""
+    w = F.col(word)
+    places = F.sequence(F.lit(1), F.length(w))
+    cut = F.transform(places, lambda at: F.concat(F.substring(w, F.lit(1), at - 1), F.substring(w, at + 1, F.length(w))))
+    return F.array_distinct(F.concat(F.array(w), cut))
+
+
+def words_one_edit_away(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(word, correction, distance)`` of the words that are at most one edit from the dictionary.
+
+    Two words one edit apart become equal once each loses at most one letter, so an equi-join
+    on those shorter forms finds every candidate.
+    """
+    forms = unknown.where("word != ''").select("word", F.explode(_deletions("word")).alias("form"))
+    names = dictionary.select(F.col("word").alias("name"), F.explode(_deletions("word")).alias("form"))
+    pairs = forms.join(names, "form").select(
+        "word", F.struct(F.levenshtein("word", "name", 1).alias("distance"), F.col("name")).alias("found"))
+    best = pairs.where("found.distance >= 0").groupBy("word").agg(F.min("found").alias("found"))
+    return best.select("word", F.col("found.name").alias("correction"), "found.distance")
+
+
 def nearest_words(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, correction, distance)`` for each distinct word of ``unknown``.
 
-    ``dictionary`` holds distinct non-empty ``word`` values.
+    ``dictionary`` holds distinct non-empty ``word`` values. Words one edit away are settled by
+    a join; only the others are compared with the whole dictionary. Both word lists are written
+    once to the shared folder, so that what they are computed from is read once.
     """
-    ship_package(unknown.sparkSession)
-    words = unknown.select("word").distinct()
-    n_words = words.count()
-    n_dict = dictionary.count()
-    buckets = max(1, math.ceil(n_words / WORDS_PER_TASK))
-    chunks = max(1, math.ceil(n_dict / DICTIONARY_CHUNK))
-    keyed_words = words.select(
+    spark = unknown.sparkSession
+    ship_package(spark)
+    unknown.select("word").distinct().write.parquet(path := fresh_dir(spark, "spelling"))
+    words = spark.read.parquet(path)
+    words_one_edit_away(words, dictionary).write.parquet(path := fresh_dir(spark, "spelling"))
+    near = spark.read.parquet(path)
+    far = words.join(near, "word", "left_anti")
+    buckets = max(1, math.ceil(far.count() / WORDS_PER_TASK))
+    chunks = max(1, math.ceil(dictionary.count() / DICTIONARY_CHUNK))
+    keyed_words = far.select(
         "word",
-        F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
     )
     keyed_dict = dictionary.select(
         "word",
         F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
-        F.pmod(F.xxhash64("word"), F.lit(chunks)).alias("chunk"),
+        F.pmod(F.xxhash64("word"), F.lit(chunks)).cast("int").alias("chunk"),
     )
+    # The groups are small in bytes but not in work: a stated number of partitions keeps
+    # adaptive execution from merging them into one task. Both sides' keys are ints, as values
+    # of different types hash to different partitions.
+    tasks = 2 * buckets * chunks
     per_chunk = (
-        keyed_words.groupBy("bucket", "chunk")
-        .cogroup(keyed_dict.groupBy("bucket", "chunk"))
+        keyed_words.repartition(tasks, "bucket", "chunk").groupBy("bucket", "chunk")
+        .cogroup(keyed_dict.repartition(tasks, "bucket", "chunk").groupBy("bucket", "chunk"))
         .applyInPandas(_nearest_groups, NEAREST_SCHEMA)
     )
-    if chunks == 1:
-        return per_chunk
     best = per_chunk.groupBy("word").agg(F.min(F.struct("distance", "correction")).alias("b"))
-    return best.select("word", F.col("b.correction").alias("correction"), F.col("b.distance").alias("distance"))
+    return near.unionByName(best.select(
+        "word", F.col("b.correction").alias("correction"), F.col("b.distance").alias("distance")))
 
 
 def split_known(words: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:

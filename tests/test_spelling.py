@@ -75,3 +75,12 @@ def test_empty_dictionary_is_an_error(spark):
     lines = spark.createDataFrame([(1, ""), (2, "")], "line_no bigint, word string")
     with pytest.raises(EmptyDictionaryError):
         checked_dictionary(lines)
+
+
+def test_no_word_is_lost_when_the_search_runs_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "WORDS_PER_TASK", 2)
+    names = ["apple", "banana", "cherry"]
+    words = [f"{a}{b}xx" for a in "abcdefg" for b in "nopqrst"] + ["aple", "bananas"]
+    found = spelling.nearest_words(spark.createDataFrame([(w,) for w in words], "word string"),
+                                   spark.createDataFrame([(n,) for n in names], "word string")).collect()
+    assert {r.word: (r.correction, r.distance) for r in found} == {w: brute_nearest(w, names) for w in words}
