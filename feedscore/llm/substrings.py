@@ -3,7 +3,8 @@
 Every window of ``length`` bytes belongs to the bucket of its minimizer, the string of least
 hash inside it, so equal windows of any two documents meet in one bucket. Neighbouring windows
 with one minimizer travel together as a segment, and equal segments of one block of documents
-as one. Each bucket builds suffix arrays of its segments; suffixes that agree in ``length``
+as one. A first pass sends only the names of minimizers and returns to each document those that
+another one has too; the bytes of all other segments stay where they are. Each bucket builds suffix arrays of its segments; suffixes that agree in ``length``
 bytes stand together there, and all but those of the smallest document are repeats.
 """
 
@@ -24,7 +25,9 @@ from feedscore.session import ship_package
 #: Bytes of a repeated string, and of the strings among which minimizers are chosen.
 LENGTH, GRAM = 50, 14
 #: Bytes of text per bucket; buckets grow in number, not in size.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 12 << 20
+#: The same for the pass that sends names only.
+NAMES_BUCKET_BYTES = 32 << 20
 #: Text packed at once, and text worked on at once: arrays of the latter fit a CPU's cache.
 PACKAGE_BYTES, CACHED_BYTES = 4 << 20, 1 << 17
 #: Segment bytes compared at once, and text of one suffix array, unless one minimizer has more.
@@ -32,7 +35,9 @@ PART_BYTES, SORTED_BYTES = 1 << 20, 1 << 14
 #: Within a bucket 24 bits tell minimizers apart well enough to skip most that are unique.
 _NAME_MASK = (1 << 24) - 1
 #: Windows and minimizer of each segment; document, place and segment of each occurrence.
-_KINDS = (np.int32, np.uint32, np.int64, np.int32, np.int32)
+_SEGMENTS = (np.int32, np.uint32, np.int64, np.int32, np.int32)
+#: Minimizer and document.
+_NAMES = (np.uint32, np.int64)
 
 
 def _small_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -69,24 +74,34 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple:
     return text[start], start, ends - start, low[start]
 
 
-def _pack(fields: list[np.ndarray], data: np.ndarray) -> bytes:
-    """The fields of some segments and their bytes as one compressed value.
+def _package_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple:
+    """``segments`` of many texts, worked out in blocks that fit a CPU's cache."""
+    parts = []
+    for at, end in _small_blocks(offsets):
+        block = data[offsets[at]:offsets[end]]
+        text, start, windows, names = segments(block, offsets[at:end + 1] - offsets[at], length)
+        parts.append((text + at, start + offsets[at], windows, mix(names)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _pack(fields: list[np.ndarray], kinds: tuple, data: bytes = b"") -> bytes:
+    """Some fields of the given kinds, and bytes that go with them, as one compressed value.
 
     Fields are stored as differences, lowest bytes of all first, which compresses best.
     """
-    parts = [np.array([len(fields[0]), len(fields[-1]), len(data)], np.int64).tobytes()]
-    for values, kind in zip(fields, _KINDS):
+    parts = [np.array([*map(len, fields), len(data)], np.int64).tobytes()]
+    for values, kind in zip(fields, kinds):
         steps = np.diff(values.astype(kind), prepend=kind(0))
         parts.append(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes())
-    raw = b"".join([*parts, data.tobytes()])
+    raw = b"".join([*parts, data])
     return np.int64(len(raw)).tobytes() + pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
-def _unpack(value: bytes) -> tuple[list[np.ndarray], np.ndarray]:
+def _unpack(value: bytes, kinds: tuple) -> tuple[list[np.ndarray], np.ndarray]:
     raw = pa.Codec("zstd").decompress(value[8:], int(np.frombuffer(value[:8], np.int64)[0]), asbytes=True)
-    strings, occurrences, size = np.frombuffer(raw, np.int64, 3).tolist()
-    at, fields = 24, []
-    for kind, count in zip(_KINDS, [strings] * 2 + [occurrences] * 3):
+    *counts, size = np.frombuffer(raw, np.int64, len(kinds) + 1).tolist()
+    at, fields = 8 * (len(kinds) + 1), []
+    for kind, count in zip(kinds, counts):
         width = np.dtype(kind).itemsize
         steps = np.frombuffer(raw, np.uint8, count * width, at).reshape(width, count).T
         fields.append(np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind))
@@ -159,6 +174,14 @@ def _first_documents(text: np.ndarray, windows: np.ndarray, names: np.ndarray, i
     return low[_ranges(places[kind], windows)]
 
 
+def _held_by_several(names: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Places, by name, of the names that more than one document has, given each place's range of ids."""
+    order = np.argsort(names, kind="stable")
+    opens = np.flatnonzero(np.append(True, names[order[1:]] != names[order[:-1]]))
+    several = np.minimum.reduceat(first[order], opens) != np.maximum.reduceat(last[order], opens)
+    return order[np.repeat(several, np.diff(np.append(opens, len(order))))]
+
+
 def _repeats(fields: list[np.ndarray], data: np.ndarray, length: int) -> tuple:
     """(doc_id, first, end) of the byte ranges that a smaller document of the bucket holds."""
     windows, names, ids, at, string = fields
@@ -169,10 +192,7 @@ def _repeats(fields: list[np.ndarray], data: np.ndarray, length: int) -> tuple:
     np.minimum.at(first, string, ids)
     np.maximum.at(last, string, ids)
     # Segments whose minimizer no other document has cannot repeat.
-    order = np.argsort(names, kind="stable")
-    opens = np.flatnonzero(np.append(True, np.diff(names[order]) != 0))
-    several = np.minimum.reduceat(first[order], opens) != np.maximum.reduceat(last[order], opens)
-    kept = order[np.repeat(several, np.diff(np.append(opens, len(order))))]
+    kept = _held_by_several(names, first, last)
     if not len(kept):
         return ids[:0], at[:0], at[:0]
     low = np.concatenate([
@@ -195,6 +215,35 @@ def _repeats(fields: list[np.ndarray], data: np.ndarray, length: int) -> tuple:
     return ids[owner[opens]], place[opens], place[ends] + length
 
 
+def _shared_minimizers(docs: DataFrame, buckets: int, length: int) -> DataFrame:
+    """``doc_id`` and ``shared``, the names of its minimizers that another document has too.
+
+    Each value of ``shared`` holds 32-bit names end to end. Documents that share none are absent.
+    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches, block_bytes=PACKAGE_BYTES):
+            text, _, _, names = _package_segments(data, offsets, length)
+            bucket = (names >> np.uint64(32)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            used, cuts = np.unique(bucket[order], return_index=True)
+            names, ids = names[order].astype(np.uint32), rows.column("doc_id").to_numpy()[text[order]]
+            out = [_pack([names[a:b], ids[a:b]], _NAMES) for a, b in zip(cuts, [*cuts[1:], len(order)])]
+            yield pa.record_batch({"bucket": pa.array(used.astype(np.int64)), "names": pa.array(out, pa.binary())})
+
+    def share(table: pa.Table) -> pa.Table:
+        packed = [_unpack(value, _NAMES)[0] for value in table.column("names").to_pylist()]
+        names, ids = (np.concatenate(x) for x in zip(*packed))
+        kept = _held_by_several(names, ids, ids)
+        kept = kept[np.argsort(ids[kept], kind="stable")]
+        owners, cuts = np.unique(ids[kept], return_index=True)
+        out = [names[kept[a:b]].tobytes() for a, b in zip(cuts, [*cuts[1:], len(kept)])]
+        return pa.table({"doc_id": owners, "shared": pa.array(out, pa.binary())})
+
+    found = (docs.mapInArrow(name, "bucket long, names binary").groupBy("bucket")
+             .applyInArrow(share, "doc_id long, shared binary"))
+    return found.groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
+
+
 def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, the UTF-8 bytes of ``text`` and what is left of them as ``kept``.
 
@@ -207,22 +256,21 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int =
     least = -(1 << 63)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    buckets = (docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0) // BUCKET_BYTES + 1
+    size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
+    buckets = size // BUCKET_BYTES + 1
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch.filter(batch.column("shared").is_valid()) for batch in batches)
         for rows, data, offsets in text_blocks(batches, block_bytes=PACKAGE_BYTES):
-            parts = []
-            for at, end in _small_blocks(offsets):
-                block = data[offsets[at]:offsets[end]]
-                text, start, windows, names = segments(block, offsets[at:end + 1] - offsets[at], length)
-                whole = range_hashes(block, start, start + windows + length - 1)
-                parts.append((text + at, start + offsets[at], windows, names, whole))
-            text, start, windows, names, whole = (np.concatenate(x) for x in zip(*parts))
+            text, start, windows, names = _package_segments(data, offsets, length)
+            shared = np.frombuffer(b"".join(rows.column("shared").flatten().to_pylist()), np.uint32)
+            sent = np.isin(names.astype(np.uint32), shared)
+            text, start, windows, names = text[sent], start[sent], windows[sent], names[sent]
             if not len(text):
                 continue
             ids = rows.column("doc_id").to_numpy()[text]
+            whole = range_hashes(data, start, start + windows + length - 1)
             _, one, string = np.unique(whole, return_index=True, return_inverse=True)
-            names = mix(names)
             bucket = (names >> np.uint64(32)) % np.uint64(buckets)
             # Strings by bucket and first occurrence, occurrences by bucket and place.
             by_bucket = np.lexsort((one, bucket[one]))
@@ -236,12 +284,12 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int =
                 own, seen = one[a:b], order[c:d]
                 fields = [windows[own], names[own] & np.uint64(_NAME_MASK), ids[seen],
                           start[seen] - offsets[text[seen]], string[seen] - a]
-                out.append(_pack(fields, data[_ranges(start[own], windows[own] + length - 1)]))
+                out.append(_pack(fields, _SEGMENTS, data[_ranges(start[own], windows[own] + length - 1)].tobytes()))
             yield pa.record_batch({"bucket": pa.array(used.astype(np.int64)),
                                    "segments": pa.array(out, pa.binary())})
 
     def find(table: pa.Table) -> pa.Table:
-        packed, strings = [_unpack(value) for value in table.column("segments").to_pylist()], 0
+        packed, strings = [_unpack(value, _SEGMENTS) for value in table.column("segments").to_pylist()], 0
         for own, _ in packed:
             own[-1] += strings
             strings += len(own[0])
@@ -249,7 +297,8 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int =
         ids, first, end = _repeats(fields, np.concatenate([p[1] for p in packed]), length)
         return pa.table({"doc_id": ids, "first": first.astype(np.int64), "end": end.astype(np.int64)})
 
-    found = (docs.mapInArrow(spread, "bucket long, segments binary").groupBy("bucket")
+    shared = _shared_minimizers(docs, size // NAMES_BUCKET_BYTES + 1, length)
+    found = (docs.join(shared, "doc_id", "left").mapInArrow(spread, "bucket long, segments binary").groupBy("bucket")
              .applyInArrow(find, "doc_id long, first long, end long"))
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
     spans = spans.select("doc_id", F.col("spans.first").alias("firsts"), F.col("spans.end").alias("ends"))
