@@ -216,9 +216,9 @@ def _repeats(fields: list[np.ndarray], data: np.ndarray, length: int) -> tuple:
 
 
 def _shared_minimizers(docs: DataFrame, buckets: int, length: int) -> DataFrame:
-    """``doc_id`` and ``shared``, the names of its minimizers that another document has too.
+    """``doc_id`` and ``shared``, the 32-bit names of its minimizers that another document has too.
 
-    Each value of ``shared`` holds 32-bit names end to end. Documents that share none are absent.
+    Documents that share none are absent.
     """
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches, block_bytes=PACKAGE_BYTES):
@@ -234,13 +234,10 @@ def _shared_minimizers(docs: DataFrame, buckets: int, length: int) -> DataFrame:
         packed = [_unpack(value, _NAMES)[0] for value in table.column("names").to_pylist()]
         names, ids = (np.concatenate(x) for x in zip(*packed))
         kept = _held_by_several(names, ids, ids)
-        kept = kept[np.argsort(ids[kept], kind="stable")]
-        owners, cuts = np.unique(ids[kept], return_index=True)
-        out = [names[kept[a:b]].tobytes() for a, b in zip(cuts, [*cuts[1:], len(kept)])]
-        return pa.table({"doc_id": owners, "shared": pa.array(out, pa.binary())})
+        return pa.table({"doc_id": ids[kept], "shared": names[kept].view(np.int32)})
 
     found = (docs.mapInArrow(name, "bucket long, names binary").groupBy("bucket")
-             .applyInArrow(share, "doc_id long, shared binary"))
+             .applyInArrow(share, "doc_id long, shared int"))
     return found.groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
 
 
@@ -263,8 +260,7 @@ def drop_repeated_substrings(spark: SparkSession, docs: DataFrame, length: int =
         batches = (batch.filter(batch.column("shared").is_valid()) for batch in batches)
         for rows, data, offsets in text_blocks(batches, block_bytes=PACKAGE_BYTES):
             text, start, windows, names = _package_segments(data, offsets, length)
-            shared = np.frombuffer(b"".join(rows.column("shared").flatten().to_pylist()), np.uint32)
-            sent = np.isin(names.astype(np.uint32), shared)
+            sent = np.isin(names.astype(np.uint32), rows.column("shared").flatten().to_numpy().view(np.uint32))
             text, start, windows, names = text[sent], start[sent], windows[sent], names[sent]
             if not len(text):
                 continue
