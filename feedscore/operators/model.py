@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,9 @@ TOL = 1e-6
 LOGISTIC_REG_PARAM = 0.005
 SVM_REG_PARAM = 0.01
 
+# Rows that one task reads in each optimiser step, at least.
+ROWS_PER_TASK = 50_000
+
 LOGISTIC = "logistic_regression"
 SVM = "linear_svc"
 
@@ -54,6 +57,26 @@ def feature_stages(text_col: str = "text"):
     ]
 
 
+def varying_features(text_col: str = "text") -> Pipeline:
+    """The feature stages, then only the features that differ between training rows, as ``varying``.
+
+    A feature without variance gets weight 0 from both classifiers, so leaving it out changes
+    no fit, but makes the vectors that every optimiser step sends as short as the data allow.
+    """
+    selector = VarianceThresholdSelector(featuresCol="idf", outputCol="varying", varianceThreshold=0.0)
+    return Pipeline(stages=[*feature_stages(text_col), selector])
+
+
+def tuning_pipeline(kind: str, reg_param: float | None = None) -> Pipeline:
+    """The unfitted model on varying features only: for fits that are measured, not saved."""
+    return Pipeline(stages=[*varying_features().getStages(), classifier(kind, reg_param).setFeaturesCol("varying")])
+
+
+def in_large_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` persisted in no more partitions than their number warrants."""
+    return rows.coalesce(max(1, rows.count() // ROWS_PER_TASK)).persist()
+
+
 def sentiment_pipeline(kind: str = LOGISTIC, reg_param: float | None = None,
                        max_iter: int = MAX_ITER, tol: float = TOL,
                        text_col: str = "text") -> Pipeline:

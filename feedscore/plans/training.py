@@ -317,35 +317,41 @@ def top_weighted_terms(spark: SparkSession, tables_dir: str, k: int = TOP_TERMS)
     )
 
 
-def _fold_scores(posts: DataFrame, kind: str, reg: float, fold: int) -> tuple[int, int, float | None]:
+def _fold_scores(posts: DataFrame, kind: str, fold: int, parallelism: int) -> list[tuple]:
+    """``(reg_param, fold, train_rows, test_rows, auc)`` of every candidate on one fold.
+
+    The candidates share the fold's features, which are computed once.
+    """
     train = posts.where(F.col("fold") != fold)
-    test = posts.where(F.col("fold") == fold)
-    fitted = model.fit(train, kind, reg)
-    scored = model.score(fitted, test, ["label"]).persist()
+    features = model.varying_features().fit(train)
+    known, held = (model.in_large_parts(features.transform(side).select("label", F.col("varying").alias("idf")))
+                   for side in (train, posts.where(F.col("fold") == fold)))
+
+    def auc(reg: float) -> float | None:
+        return evaluation.exact_auc(model.score(model.classifier(kind, reg).fit(known), held, ["label"]))
+
     try:
-        auc = evaluation.exact_auc(scored)
-        return train.count(), scored.count(), auc
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            scores = list(pool.map(auc, REG_PARAM_GRID))
+        return [(reg, fold, known.count(), held.count(), score) for reg, score in zip(REG_PARAM_GRID, scores)]
     finally:
-        scored.unpersist()
+        known.unpersist()
+        held.unpersist()
 
 
 def _cross_validate(spark: SparkSession, tables_dir: str, kind: str,
                     parallelism: int = TUNING_PARALLELISM) -> DataFrame:
     """One row per candidate and keyed fold (``post_id mod 5``) with the fold's exact AUC.
 
-    The 20 fits run ``parallelism`` at a time, as the cross-validator's parallel mode does;
-    each is a distributed job, and the posts are persisted once for all of them.
+    Folds run one after another, the fits of a fold ``parallelism`` at a time.
     """
     posts = _sided_posts(spark, tables_dir).withColumn(
         "fold", F.pmod(F.col("post_id"), F.lit(FOLDS)).cast("int")
     ).persist()
-    tasks = [(reg, fold) for reg in REG_PARAM_GRID for fold in range(FOLDS)]
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(lambda t: _fold_scores(posts, kind, t[0], t[1]), tasks))
+        rows = [row for fold in range(FOLDS) for row in _fold_scores(posts, kind, fold, parallelism)]
     finally:
         posts.unpersist()
-    rows = [(reg, fold, *res) for (reg, fold), res in zip(tasks, results)]
     schema = "reg_param DOUBLE, fold INT, train_rows BIGINT, test_rows BIGINT, auc DOUBLE"
     return spark.createDataFrame(rows, schema)
 
@@ -374,7 +380,11 @@ def tune_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_svm_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best linear-SVM candidate, refitted on all posts (not saved)."""
     ranked = _mean_auc(cross_validated_auc(spark, tables_dir)).where("is_best").first()
-    refit = model.fit(_sided_posts(spark, tables_dir), model.SVM, ranked["reg_param"])
+    posts = model.in_large_parts(_sided_posts(spark, tables_dir))
+    try:
+        refit = model.tuning_pipeline(model.SVM, ranked["reg_param"]).fit(posts)
+    finally:
+        posts.unpersist()
     clf = refit.stages[-1]
     row = (float(ranked["reg_param"]), ranked["mean_auc"], int(clf.getMaxIter()), float(clf.getTol()))
     return spark.createDataFrame([row], "reg_param DOUBLE, mean_auc DOUBLE, max_iter INT, tol DOUBLE")
@@ -421,9 +431,10 @@ def tune_from_csv(spark: SparkSession, csv_path: str, rows_cap: int = 50_000,
     from feedscore.operators.sampling import cap_rows
     from feedscore.sources.labelled_csv import read_labelled_csv_lines
 
-    rows = cap_rows(read_labelled_csv_lines(spark, csv_path).select("label", "text"), rows_cap).persist()
+    rows = model.in_large_parts(
+        cap_rows(read_labelled_csv_lines(spark, csv_path).select("label", "text"), rows_cap))
     try:
-        pipeline = model.sentiment_pipeline(kind)
+        pipeline = model.tuning_pipeline(kind)
         clf = pipeline.getStages()[-1]
         grid = ParamGridBuilder().addGrid(clf.regParam, list(REG_PARAM_GRID)).build()
         search = CrossValidator(
