@@ -114,7 +114,7 @@ class PieceIndex:
                 for (text, number), found in best.items()]
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The benchmark's items in batches of bounded size, one at a time on the driver."""
     ids, texts, size = [], [], 0
     for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
@@ -138,7 +138,7 @@ def benchmark_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     """
     ship_package(spark)
     found = None
-    for items in _item_blocks(benchmark, block_bytes):
+    for items in item_blocks(benchmark, block_bytes):
         index = spark.sparkContext.broadcast(PieceIndex(items))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,9 @@ from feedscore.llm.near_duplicates import near_duplicate_classes
 from feedscore.llm.passages import repeated_passages
 from feedscore.llm.pieces import encode_documents, piece_model_file
 from feedscore.llm.quality import fit_quality, quality_score
+from feedscore.llm.search import search
 from feedscore.llm.sharding import KEY_SPACE, shard_by_size
+from feedscore.llm.simhash import simhash_components
 from feedscore.llm.substrings import drop_repeated_substrings
 from feedscore.llm.url_filter import PolicyRule, judge_urls
 from feedscore.session import read_table
@@ -100,3 +102,15 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the 50-byte strings that an earlier one holds."""
     return drop_repeated_substrings(spark, read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def simhash_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the component its links lead to."""
+    found = simhash_components(spark, read_table(spark, tables_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
