@@ -2,7 +2,8 @@
 
 Every three consecutive non-blank lines of a document form a window. A window that occurs
 more than once keeps its first occurrence, by document id and position; the lines that later
-occurrences cover are removed.
+occurrences cover are removed. Where a later occurrence overlaps the first one, as in a line
+repeated many times, the first one stays whole.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = LINES_PER_WINDOW) -> DataF
     Adds ``removed_lines``, replacing a column of that name. Null texts stay null, texts of
     fewer than three non-blank lines stay as they are, a text that repeats earlier ones
     wholly becomes empty. Rows equal in id and text are one document and are treated alike;
-    null ids come first.
+    null ids come first. Texts of any length are searched whole; an empty table gives no rows.
     """
     keep = [c for c in docs.columns if c != "removed_lines"]
     rows = docs.select(F.struct(*keep).alias("row"), F.col("doc_id").alias("id"),
@@ -52,15 +53,19 @@ def drop_repeated_lines(docs: DataFrame, width: int = LINES_PER_WINDOW) -> DataF
         rows.select("id", "digest", _hashed_lines(F.split("row.text", "\n")).alias("hashed"))
         .select("id", "digest", F.explode(_windows("hashed", width)).alias("w"))
         .select("id", "digest", "w.*"))
-    place = F.struct("id", "digest", "first")
+    place = F.struct("id", "digest", "first", "last")
     repeated = (windows.groupBy("h1", "h2")
                 .agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
                 .where("kept != latest").select("h1", "h2", "kept"))
+    again = F.col("kept.id").eqNullSafe(F.col("id")) & (F.col("kept.digest") == F.col("digest"))
+    overlapped = F.when(again & (F.col("kept.last") >= F.col("first")), F.sequence("kept.first", "kept.last"))
     covered = (
         windows.join(repeated, ["h1", "h2"])
         .where(~place.eqNullSafe(F.col("kept")))
         .groupBy("id", "digest")
-        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone")))
+        .agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("covered"),
+             F.flatten(F.collect_set(overlapped)).alias("safe"))
+        .select("id", "digest", F.array_except("covered", "safe").alias("gone")))
 
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
