@@ -7,9 +7,8 @@ a lost executor's state is rebuilt from the checkpoint:
 
 - ``new_entries``: each entry passes once, the first time it is seen (exact
   ``dropDuplicates``; state holds every key ever seen).
-- ``fresh_entries``: the same within a publication-time horizon
-  (``dropDuplicatesWithinWatermark``), so state stays bounded but keys older than the
-  horizon are forgotten.
+- ``fresh_entries``: the same, but an entry is forgotten some time after its feed last
+  delivered it (keyed state with timers), so state stays in proportion to what feeds list.
 - ``first_sightings``: the earliest fetch time of each entry as a streaming ``min``
   aggregate in update mode, so a late row with an earlier time moves its entry; hourly
   counts of new entries per feed are read from its output.
@@ -21,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedscore.functions.dates import parse_pub_date
 from feedscore.operators import entries
-from feedscore.sources.tables import list_folders
+from feedscore.session import ship_package
+from feedscore.streaming.entry_memory import EntryMemory
 
 ITEM_SCHEMA = (
     "fetch_id BIGINT, feed_url STRING, fetched_at TIMESTAMP, guid STRING, links ARRAY<STRING>, "
@@ -32,6 +31,9 @@ ITEM_SCHEMA = (
 NEW_ENTRY_COLUMNS = ["feed_url", "entry_id", "fetch_id", "fetched_at", "link", "description"]
 DEFAULT_HORIZON = "72 hours"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+TIMED_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def feed_item_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
@@ -51,34 +53,34 @@ def new_entries(items: DataFrame) -> DataFrame:
     return _keyed(items).dropDuplicates(entries.KEY).select(*NEW_ENTRY_COLUMNS)
 
 
+def fresh_entries(items: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+    """Each entry once, remembered until ``horizon`` after its last delivery.
+
+    However old an entry is, it passes once as long as its feed keeps listing it. Time is the
+    fetch time of the rows: a row that arrives after rows fetched more than ``horizon`` later is
+    dropped as late. Needs a state store that keeps timers; ``fresh_to_parquet`` chooses it.
+    """
+    ship_package(items.sparkSession)
+    rows = _keyed(items).select(*NEW_ENTRY_COLUMNS).where("fetched_at is not null")
+    # A timer set to the last delivery goes off once the watermark, ``horizon`` behind, reaches it.
+    return (rows.withWatermark("fetched_at", horizon).groupBy(*entries.KEY)
+            .transformWithState(EntryMemory(), rows.schema, "Append", "EventTime"))
+
+
 def fresh_to_parquet(items: DataFrame, out: str, checkpoint: str, horizon: str = DEFAULT_HORIZON,
                      available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-    """Writes each entry once to ``out``, remembering keys for ``horizon`` after publication.
+    """Writes ``fresh_entries`` to ``out``; the file sink's log makes it exactly-once.
 
-    A micro-batch is compared only with entries published within ``horizon`` before its
-    earliest fetch, which partition pruning finds by publication day. An entry older than that
-    passes again when it is delivered again; none is lost, whatever dates feeds write. Entries
-    without a parseable publication date use their fetch time. A replayed batch overwrites its
-    own folder and ignores it when looking for earlier ones.
+    The query keeps the state store that the session names when it starts, so the setting is put
+    back at once.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = _keyed(batch).withColumn(
-            "published_at", F.coalesce(parse_pub_date("pub_date"), F.col("fetched_at")))
-        fresh = keyed.dropDuplicates(entries.KEY).select(*NEW_ENTRY_COLUMNS, "published_at")
-        folders = [path for path, _ in list_folders(spark, out) if "/batch_id=" in path]
-        earlier = [path for path in folders if int(path.rsplit("=", 1)[1]) < batch_id]
-        if earlier:
-            since = batch.agg(F.min("fetched_at") - F.expr(f"interval {horizon}")).first()[0]
-            seen = (spark.read.option("basePath", out).parquet(*earlier)
-                    .where((F.col("published_day") >= F.to_date(F.lit(since))) & (F.col("published_at") >= since)))
-            fresh = fresh.join(seen.select(*entries.KEY), entries.KEY, "left_anti")
-        (fresh.withColumn("published_day", F.to_date("published_at")).write.mode("overwrite")
-         .partitionBy("published_day").parquet(f"{out.rstrip('/')}/batch_id={batch_id}"))
-
-    writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    conf = items.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, TIMED_STATE_STORE)
+    try:
+        return to_parquet(fresh_entries(items, horizon), out, checkpoint, available_now, interval)
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def first_sightings(items: DataFrame) -> DataFrame:
