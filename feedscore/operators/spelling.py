@@ -2,147 +2,66 @@
 
 The nearest word is the dictionary word with the least Levenshtein distance (insert, delete
 and substitute cost 1, counted in code points), however far; ties go to the first word in
-code-point order. The search is exact and distributed:
+code-point order. The search is exact and made of joins:
 
 1. Known words pass through a semi join with the dictionary (broadcast when its size is
    checked, else a shuffle join).
-2. Words one edit from a dictionary word are found by an equi-join on the forms that both
-   take when they lose a letter.
-3. The other words are hashed into buckets of bounded size and the dictionary is cut into chunks of bounded size. Each (bucket, chunk) group is one task: it computes, for each
-   of its words, the nearest word of its chunk with a NumPy dynamic programme vectorised over
-   all chunk words of one length, visiting lengths in order of their difference from the
-   word's length and stopping once that difference alone exceeds the best distance found.
-   Only one row per word and chunk leaves the task; no pair is materialised.
-4. Per word, the best chunk answer wins (``min`` of ``(distance, correction)``).
-
-Corrections are then joined back to word occurrences by word, in order.
+2. Dictionary words are cut into one piece more than the edits allowed. Of a word within reach
+   at least one piece stands unchanged in the unknown word, near its own place, so an equi-join on
+   length, place and piece finds all candidates. ``levenshtein`` gives their distance.
+3. Words that have no match yet are searched with more edits, until none is left.
+
+Corrections are then joined back to word occurrences by word, in order. They can be kept in a
+table, so that later runs and micro-batches search only words that were never seen before.
 """
 
 from __future__ import annotations
 
-import math
+from math import ceil
+from uuid import uuid4
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscore.operators.joins import maybe_broadcast
-from feedscore.session import fresh_dir, ship_package
+from feedscore.session import fresh_dir
+from feedscore.sources.tables import list_folders
 
+#: Unknown words that one task searches.
 WORDS_PER_TASK = 500
-DICTIONARY_CHUNK = 200_000
-NEAREST_SCHEMA = "word string, correction string, distance int"
 
 
-def _codes(words: list[str], width: int) -> np.ndarray:
-    """Code points of equal-length words as a ``[len(words), width]`` array."""
-    if not words:
-        return np.zeros((0, width), dtype=np.int32)
-    flat = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
-    return flat.reshape(len(words), width).astype(np.int32)
+def _piece_start(place: str, pieces: int) -> str:
+    """Where piece number ``place`` of a dictionary word of length ``size`` starts."""
+    return f"(({place}) * size div {pieces})"
 
 
-def levenshtein_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Levenshtein distances between every row of ``a`` ``[k, la]`` and of ``b`` ``[n, lb]``.
+def words_within(unknown: DataFrame, dictionary: DataFrame, edits: int, longest: int) -> DataFrame:
+    """``(word, correction, distance)`` of the words that are at most ``edits`` from the dictionary.
 
-    The classic dynamic programme, one row of the table per character of ``a``, computed for
-    all ``k * n`` pairs at once. The left-to-right insertion step is a running minimum:
-    ``cur[j] = min over i <= j of (start[i] + j - i)``.
-    """
-    k, la = a.shape
-    n, lb = b.shape
-    steps = np.arange(lb + 1, dtype=np.int32)
-    prev = np.broadcast_to(steps, (k, n, lb + 1))
-    start = np.empty((k, n, lb + 1), dtype=np.int32)
-    for i in range(la):
-        start[:, :, 0] = i + 1
-        cost = (a[:, None, i : i + 1] != b[None, :, :]).astype(np.int32)
-        np.minimum(prev[:, :, :-1] + cost, prev[:, :, 1:] + 1, out=start[:, :, 1:])
-        prev = np.minimum.accumulate(start - steps, axis=2) + steps
-    return prev[:, :, -1]
-
-
-PAIRS_PER_STEP = 400_000
-_FAR = np.int32(1 << 30)
-
-
-class NearestIndex:
-    """Dictionary words grouped by length, for exact nearest-word search."""
-
-    def __init__(self, words) -> None:
-        by_length: dict[int, list[str]] = {}
-        for w in sorted(set(words)):
-            by_length.setdefault(len(w), []).append(w)
-        self.groups = {
-            n: (_codes(ws, n), np.array(ws, dtype=object)) for n, ws in by_length.items()
-        }
-
-    def nearest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest dictionary word and distance for each of ``words`` (any lengths)."""
-        best_word = np.full(len(words), None, dtype=object)
-        best_dist = np.full(len(words), _FAR, dtype=np.int32)
-        by_length: dict[int, list[int]] = {}
-        for i, w in enumerate(words):
-            by_length.setdefault(len(w), []).append(i)
-        for la, positions in by_length.items():
-            pos = np.array(positions)
-            codes = _codes([words[i] for i in positions], la)
-            d, w = self._search(codes, la)
-            best_dist[pos], best_word[pos] = d, w
-        return best_word, best_dist
-
-    def _search(self, codes: np.ndarray, la: int) -> tuple[np.ndarray, np.ndarray]:
-        m = codes.shape[0]
-        best_dist = np.full(m, _FAR, dtype=np.int32)
-        best_word = np.full(m, "\U0010ffff", dtype=object)
-        # Visit lengths by their difference from la; a length whose difference alone exceeds
-        # a word's best distance cannot hold a closer (or equally close) word for it.
-        for lb in sorted(self.groups, key=lambda n: (abs(n - la), n)):
-            active = np.nonzero(best_dist >= abs(lb - la))[0]
-            if active.size == 0:
-                break
-            dict_codes, names = self.groups[lb]
-            block = max(1, PAIRS_PER_STEP // max(1, active.size * (lb + 1)))
-            for lo in range(0, dict_codes.shape[0], block):
-                dist = levenshtein_matrix(codes[active], dict_codes[lo : lo + block])
-                arg = dist.argmin(axis=1)  # first minimum: the smallest name in this block
-                cand_dist = dist[np.arange(active.size), arg]
-                cand_word = names[lo + arg]
-                better = (cand_dist < best_dist[active]) | (
-                    (cand_dist == best_dist[active]) & (cand_word < best_word[active])
-                )
-                hit = active[better]
-                best_dist[hit] = cand_dist[better]
-                best_word[hit] = cand_word[better]
-        return best_dist, np.where(best_dist == _FAR, None, best_word)
-
-
-def _nearest_groups(words: pd.DataFrame, dictionary: pd.DataFrame) -> pd.DataFrame:
-    index = NearestIndex(dictionary["word"].tolist())
-    found, dist = index.nearest(words["word"].tolist())
-    out = pd.DataFrame({"word": words["word"], "correction": found, "distance": dist})
-    return out.dropna(subset=["correction"]).astype({"distance": "int32"})
-
-
-def _deletions(word: str) -> Column:
-    """The word and every string that deleting one of its letters gives."""
-    w = F.col(word)
-    places = F.sequence(F.lit(1), F.length(w))
-    cut = F.transform(places, lambda at: F.concat(F.substring(w, F.lit(1), at - 1), F.substring(w, at + 1, F.length(w))))
-    return F.array_distinct(F.concat(F.array(w), cut))
-
-
-def words_one_edit_away(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``(word, correction, distance)`` of the words that are at most one edit from the dictionary.
-
-    Two words one edit apart become equal once each loses at most one letter, so an equi-join
-    on those shorter forms finds every candidate.
+    ``longest`` is the length of the longest dictionary word. If a piece is the first unchanged
+    one, each piece before it took an edit, and the rest are left for those behind it. This
+    limits how far it can have moved from either end.
     """
-    forms = unknown.where("word != ''").select("word", F.explode(_deletions("word")).alias("form"))
-    names = dictionary.select(F.col("word").alias("name"), F.explode(_deletions("word")).alias("form"))
-    pairs = forms.join(names, "form").select(
-        "word", F.struct(F.levenshtein("word", "name", 1).alias("distance"), F.col("name")).alias("found"))
+    pieces = edits + 1
+    start, end = _piece_start("place", pieces), _piece_start("place + 1", pieces)
+    places = f"explode(sequence(0, {edits})) AS place"
+    names = dictionary.selectExpr("word AS name", "length(word) AS size", places).selectExpr(
+        "name", "size", "place", f"substring(name, {start} + 1, {end} - {start}) AS piece")
+    spots = (
+        unknown.selectExpr("word", "length(word) AS length")
+        .where(f"length - {edits} <= {longest}")
+        .selectExpr("word", "length", f"explode(sequence(greatest(1, length - {edits}), "
+                                      f"least(length + {edits}, {longest}))) AS size")
+        .selectExpr("*", places)
+        .selectExpr("*", f"{start} AS start", f"{end} - {start} AS width", f"{edits} - place AS behind")
+        .selectExpr("*", "greatest(0, start - place, start + length - size - behind) AS low",
+                    "least(length - width, start + place, start + length - size + behind) AS high")
+        .where("low <= high")
+        .selectExpr("word", "size", "place", "width", "explode(sequence(low, high)) AS at")
+        .selectExpr("word", "size", "place", "substring(word, at + 1, width) AS piece"))
+    pairs = spots.join(names, ["size", "place", "piece"]).select(
+        "word", F.struct(F.levenshtein("word", "name", edits).alias("distance"), F.col("name")).alias("found"))
     best = pairs.where("found.distance >= 0").groupBy("word").agg(F.min("found").alias("found"))
     return best.select("word", F.col("found.name").alias("correction"), "found.distance")
 
@@ -150,41 +69,49 @@ def words_one_edit_away(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
 def nearest_words(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, correction, distance)`` for each distinct word of ``unknown``.
 
-    ``dictionary`` holds distinct non-empty ``word`` values. Words one edit away are settled by
-    a join; only the others are compared with the whole dictionary. Both word lists are written
-    once to the shared folder, so that what they are computed from is read once.
+    ``dictionary`` holds distinct non-empty ``word`` values; without any, no word has a
+    correction. Both word lists are written once to the shared folder, so that what they are
+    computed from is read once.
+    """
+    spark = unknown.sparkSession
+
+    def written(df: DataFrame) -> DataFrame:
+        df.write.parquet(path := fresh_dir(spark, "spelling"))
+        return spark.read.parquet(path)
+
+    left = written(unknown.select("word").where("word is not null").distinct())
+    names = written(dictionary.select("word"))
+    longest = names.agg(F.coalesce(F.max(F.length("word")), F.lit(0))).first()[0]
+    edits, found = 1, written(words_within(left, names, 1, longest))
+    while longest and (count := (left := left.join(found, "word", "left_anti")).count()):
+        edits += max(1, edits // 2)
+        # Few bytes, but much work: a stated number of partitions isn't merged into one task.
+        spread = left.repartition(ceil(count / WORDS_PER_TASK))
+        found = found.union(written(words_within(spread, names, edits, longest)))
+    return found
+
+
+def remembered_corrections(unknown: DataFrame, dictionary: DataFrame, memory: str) -> DataFrame:
+    """``nearest_words`` that keeps what it finds under the folder ``memory`` and looks there first.
+
+    Each dictionary has a folder of its own, named by a digest of its words. A run adds one part
+    with the words it had to search. Two runs at once may both add a word, with the same result.
     """
     spark = unknown.sparkSession
-    ship_package(spark)
-    unknown.select("word").distinct().write.parquet(path := fresh_dir(spark, "spelling"))
+    marks = dictionary.agg(F.count("*"), F.bit_xor(F.xxhash64("word")), F.bit_xor(F.xxhash64(F.lit(1), "word"))).first()
+    folder = f"{memory.rstrip('/')}/dictionary={'_'.join(str(m or 0) for m in marks)}"
+
+    def known() -> DataFrame | None:
+        parts = [path for path, complete in list_folders(spark, folder) if complete]
+        return spark.read.parquet(*parts).dropDuplicates(["word"]) if parts else None
+
+    words, before = unknown.select("word").where("word is not null").distinct(), known()
+    words.write.parquet(path := fresh_dir(spark, "spelling"))
     words = spark.read.parquet(path)
-    words_one_edit_away(words, dictionary).write.parquet(path := fresh_dir(spark, "spelling"))
-    near = spark.read.parquet(path)
-    far = words.join(near, "word", "left_anti")
-    buckets = max(1, math.ceil(far.count() / WORDS_PER_TASK))
-    chunks = max(1, math.ceil(dictionary.count() / DICTIONARY_CHUNK))
-    keyed_words = far.select(
-        "word",
-        F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket"),
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-    )
-    keyed_dict = dictionary.select(
-        "word",
-        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
-        F.pmod(F.xxhash64("word"), F.lit(chunks)).cast("int").alias("chunk"),
-    )
-    # The groups are small in bytes but not in work: a stated number of partitions keeps
-    # adaptive execution from merging them into one task. Both sides' keys are ints, as values
-    # of different types hash to different partitions.
-    tasks = 2 * buckets * chunks
-    per_chunk = (
-        keyed_words.repartition(tasks, "bucket", "chunk").groupBy("bucket", "chunk")
-        .cogroup(keyed_dict.repartition(tasks, "bucket", "chunk").groupBy("bucket", "chunk"))
-        .applyInPandas(_nearest_groups, NEAREST_SCHEMA)
-    )
-    best = per_chunk.groupBy("word").agg(F.min(F.struct("distance", "correction")).alias("b"))
-    return near.unionByName(best.select(
-        "word", F.col("b.correction").alias("correction"), F.col("b.distance").alias("distance")))
+    new = words if before is None else words.join(before, "word", "left_anti")
+    if before is None or not new.isEmpty():
+        nearest_words(new, dictionary).write.parquet(f"{folder}/part={uuid4().hex}")
+    return known().join(words, "word", "left_semi").select("word", "correction", "distance")
 
 
 def split_known(words: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -194,23 +121,29 @@ def split_known(words: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, Dat
     return distinct.join(d, "word", "left_semi"), distinct.join(d, "word", "left_anti")
 
 
-def corrections(words: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``(word, correction, distance)`` for every distinct word: itself at 0 when known."""
+def corrections(words: DataFrame, dictionary: DataFrame, memory: str | None = None) -> DataFrame:
+    """``(word, correction, distance)`` for every distinct word: itself at 0 when known.
+
+    With the folder ``memory``, only words that it doesn't hold yet are searched.
+    """
     known, unknown = split_known(words, dictionary)
-    return known.select("word", F.col("word").alias("correction"), F.lit(0).alias("distance")).unionByName(
-        nearest_words(unknown, dictionary)
-    )
+    nearest = remembered_corrections(unknown, dictionary, memory) if memory else nearest_words(unknown, dictionary)
+    return known.select("word", F.col("word").alias("correction"), F.lit(0).alias("distance")).unionByName(nearest)
 
 
 def correct_token_lists(df: DataFrame, key: list[str], tokens: str, dictionary: DataFrame,
-                        out: str = "tokens") -> DataFrame:
+                        out: str = "tokens", memory: str | None = None) -> DataFrame:
     """Replaces every word of the ``tokens`` array by itself or its nearest dictionary word.
 
     Keeps order and count; rows with no token keep an empty list. ``key`` must identify
-    rows uniquely; it is what the per-token rows carry, so keep it compact.
+    rows uniquely; it is what the per-token rows carry, so keep it compact. ``memory`` is the
+    folder of corrections found earlier.
     """
+    # What ``df`` is computed from is read once; the steps below need it several times.
+    df.write.parquet(path := fresh_dir(df.sparkSession, "spelling"))
+    df = df.sparkSession.read.parquet(path)
     occurrences = df.select(*key, F.posexplode(tokens).alias("pos", "word"))
-    fixes = corrections(occurrences.select("word"), dictionary).select("word", "correction")
+    fixes = corrections(occurrences.select("word"), dictionary, memory).select("word", "correction")
     # No size check here: counting the corrections would run the search twice. Adaptive
     # execution broadcasts this side at run time when its shuffle output proves small.
     fixed = occurrences.join(fixes, "word", "left")
@@ -222,8 +155,3 @@ def correct_token_lists(df: DataFrame, key: list[str], tokens: str, dictionary:
         out,
         F.coalesce(F.transform("_fixed", lambda s: s["correction"]), F.array().cast("array<string>")),
     ).drop("_fixed")
-
-
-def corrected_column(tokens: Column) -> Column:
-    """Joins corrected tokens with single spaces."""
-    return F.array_join(tokens, " ")

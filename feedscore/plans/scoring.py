@@ -142,3 +142,9 @@ def top_positive_entries_per_feed(spark: SparkSession, tables_dir: str,
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("feed_url", F.col("rank").cast("int").alias("rank"), "entry_id",
                          "probability", "content")
+
+
+def explain_entry_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each term of an entry's text moved the model's decision; above 0 speaks for Positive."""
+    scored = scored_entries(spark, tables_dir).select(*entries.KEY, "content", "probability")
+    return scoring.term_contributions(scoring_model(spark, tables_dir), scored, [*entries.KEY, "probability"])

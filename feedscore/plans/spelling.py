@@ -9,7 +9,7 @@ from feedscore.functions import text
 from feedscore.operators import entries, spelling
 from feedscore.plans import feed_text
 from feedscore.operators.joins import maybe_broadcast
-from feedscore.session import read_table
+from feedscore.session import job_dir, read_table
 from feedscore.sources import dictionary as dictionary_source
 from feedscore.sources import posts as post_source
 
@@ -19,6 +19,11 @@ def load_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dictionary_source.checked_dictionary(read_table(spark, tables_dir, "dictionary_lines"))
 
 
+def correction_memory(spark: SparkSession) -> str:
+    """The folder of corrections that batch jobs and streams share."""
+    return job_dir(spark, "corrections")
+
+
 def dictionary_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct dictionary words; an empty word list is an error."""
     return load_dictionary(spark, tables_dir)
@@ -76,7 +81,8 @@ def corrected_entries(items: DataFrame, dictionary: DataFrame,
     """
     first = entries.first_rows(items, extra).where(F.col("description").isNotNull())
     tokens = first.withColumn("words", text.squeezed_tokens("description"))
-    fixed = spelling.correct_token_lists(tokens, entries.KEY, "words", dictionary)
+    fixed = spelling.correct_token_lists(tokens, entries.KEY, "words", dictionary,
+                                         memory=correction_memory(items.sparkSession))
     return fixed.withColumn("content", F.array_join("tokens", " ")).drop("words", "tokens")
 
 
@@ -125,7 +131,8 @@ def corrected_posts(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct posts with text, cleaned and corrected like feed entries."""
     distinct = post_source.distinct_posts(posts).where(F.col("text").isNotNull())
     tokens = distinct.select("post_id", "label", text.squeezed_tokens("text").alias("words"))
-    fixed = spelling.correct_token_lists(tokens, ["post_id"], "words", dictionary)
+    fixed = spelling.correct_token_lists(tokens, ["post_id"], "words", dictionary,
+                                         memory=correction_memory(posts.sparkSession))
     return fixed.select("post_id", "label", F.array_join("tokens", " ").alias("content"))
 
 

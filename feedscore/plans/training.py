@@ -25,7 +25,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from feedscore.operators import evaluation, model
-from feedscore.session import job_dir, read_table
+from feedscore.session import fresh_dir, job_dir, read_table
 from feedscore.sources import posts as post_source
 
 # The regularization candidates of the tuning search, in grid order.
@@ -33,6 +33,7 @@ REG_PARAM_GRID = (0.004, 0.005, 0.007, 0.01)
 FOLDS = 5
 TOP_TERMS = 20
 TUNING_PARALLELISM = 4
+FOLD_SCHEMA = "reg_param DOUBLE, fold INT, train_rows BIGINT, test_rows BIGINT, auc DOUBLE"
 
 _fits: dict[tuple, PipelineModel] = {}
 _fits_lock = threading.Lock()
@@ -352,8 +353,7 @@ def _cross_validate(spark: SparkSession, tables_dir: str, kind: str,
         rows = [row for fold in range(FOLDS) for row in _fold_scores(posts, kind, fold, parallelism)]
     finally:
         posts.unpersist()
-    schema = "reg_param DOUBLE, fold INT, train_rows BIGINT, test_rows BIGINT, auc DOUBLE"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, FOLD_SCHEMA)
 
 
 def cross_validated_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,35 +422,26 @@ def tune_from_csv(spark: SparkSession, csv_path: str, rows_cap: int = 50_000,
                   kind: str = model.SVM, parallelism: int = TUNING_PARALLELISM) -> DataFrame:
     """The tuning job: 5-fold search over the candidates on at most ``rows_cap`` CSV rows.
 
-    Runs MLlib's cross-validator (20 fits, IDF refitted in each, then one refit of the
-    best on all rows) and reports each candidate's mean AUC, marking the best.
+    Every row is dealt to one of five folds at random, with a fixed seed, and written with its
+    fold, so that lost executors can't deal it anew. The candidates of a fold share its features.
+    The best candidate, by mean AUC, is refitted on all rows. Returns each candidate's mean AUC.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
     from feedscore.operators.sampling import cap_rows
     from feedscore.sources.labelled_csv import read_labelled_csv_lines
 
-    rows = model.in_large_parts(
-        cap_rows(read_labelled_csv_lines(spark, csv_path).select("label", "text"), rows_cap))
+    rows = cap_rows(read_labelled_csv_lines(spark, csv_path).select("label", "text"), rows_cap)
+    fold = F.floor(F.rand(post_source.SPLIT_SEED) * FOLDS).cast("int")
+    rows.withColumn("fold", fold).write.parquet(path := fresh_dir(spark, "tuning"))
+    rows = spark.read.parquet(path)
+    scores = [row for number in range(FOLDS) for row in _fold_scores(rows, kind, number, parallelism)]
+    ranked = _mean_auc(spark.createDataFrame(scores, FOLD_SCHEMA)).collect()
+    best = next(row["reg_param"] for row in ranked if row["is_best"])
+    known = model.in_large_parts(rows.select("label", "text"))
     try:
-        pipeline = model.tuning_pipeline(kind)
-        clf = pipeline.getStages()[-1]
-        grid = ParamGridBuilder().addGrid(clf.regParam, list(REG_PARAM_GRID)).build()
-        search = CrossValidator(
-            estimator=pipeline, estimatorParamMaps=grid, numFolds=FOLDS,
-            evaluator=BinaryClassificationEvaluator(labelCol="label"),
-            parallelism=parallelism, seed=post_source.SPLIT_SEED,
-        )
-        fitted = search.fit(rows)
+        refit = model.tuning_pipeline(kind, best).fit(known).stages[-1]
     finally:
-        rows.unpersist()
-    best = fitted.bestModel.stages[-1]
-    metrics = list(fitted.avgMetrics)
-    best_i = max(range(len(metrics)), key=lambda i: (metrics[i], -REG_PARAM_GRID[i]))
-    out = [(float(REG_PARAM_GRID[i]), float(metrics[i]), i == best_i, int(best.getMaxIter()),
-            float(best.getTol())) for i in range(len(metrics))]
-    print(f"best regParam={best.getRegParam()} maxIter={best.getMaxIter()} tol={best.getTol()}")
-    schema = "reg_param DOUBLE, mean_auc DOUBLE, is_best BOOLEAN, max_iter INT, tol DOUBLE"
-    return spark.createDataFrame(out, schema)
-
+        known.unpersist()
+    print(f"best regParam={refit.getRegParam()} maxIter={refit.getMaxIter()} tol={refit.getTol()}")
+    return spark.createDataFrame(
+        [(*row, int(refit.getMaxIter()), float(refit.getTol())) for row in ranked],
+        "reg_param DOUBLE, mean_auc DOUBLE, is_best BOOLEAN, max_iter INT, tol DOUBLE")

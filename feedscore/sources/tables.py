@@ -59,6 +59,12 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Writes the marker that makes a version folder visible to readers."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
 def save_model_version(model, models_dir: str) -> str:
     """Saves a fitted ML model as the new current version under ``models_dir``.
 
@@ -67,12 +73,7 @@ def save_model_version(model, models_dir: str) -> str:
     """
     path = new_version_path(models_dir)
     model.write().save(path)
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    mark_complete(SparkSession.getActiveSession(), path)
     return path
 
 

@@ -1,10 +1,15 @@
 """The sentiment stream against the batch backfill, and the laws of its hourly counts."""
 
+import os
+import time
+import uuid
 from collections import Counter
 
 import pytest
 
-from feedscore.plans import feed_streams, scoring
+from feedscore.plans import feed_streams, scoring, spelling
+from feedscore.sources.tables import new_version_path
+from feedscore.streaming import feed_stream, runs, sentiment_stream
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +38,63 @@ def test_hourly_counts_add_up(spark, sf001, streamed):
         assert r["entries"] == r["positive"] + r["negative"] > 0
         per_feed[r["feed_url"]] += r["entries"]
     assert per_feed == Counter(r["feed_url"] for r in streamed)
+
+
+def test_a_run_resumes_until_it_is_started_over(spark, sf001, scratch, streamed):
+    home = os.path.join(scratch, uuid.uuid4().hex)
+    first = runs.current_run(spark, home)
+    models = []
+
+    def choose():
+        models.append(scoring.scoring_model(spark, sf001))
+        return models[-1]
+
+    for _ in range(2):  # The second start finds nothing new and keeps its model.
+        feed_streams.run_scoring_stream(spark, sf001, runs.current_run(spark, home), choose=choose)
+        results = sentiment_stream.scored_results(spark, f"{first}/out")
+        assert results.count() == results.select("feed_url", "entry_id").distinct().count() == len(streamed)
+    assert len(models) == 1
+    os.makedirs(new_version_path(home))  # What a crash within start_over leaves.
+    assert runs.current_run(spark, home).endswith(first.rpartition("/")[2])
+    second = runs.start_over(spark, home)
+    assert runs.current_run(spark, home).endswith(second.rpartition("/")[2])
+    assert sentiment_stream.scored_results(spark, f"{second}/out").count() == 0
+
+
+def test_triggers_without_data_print_their_time(spark, scratch):
+    folder, lines = os.path.join(scratch, uuid.uuid4().hex), []
+    os.makedirs(f"{folder}/landing")
+    key = "spark.sql.streaming.noDataProgressEventInterval"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "500")
+    entries = feed_stream.new_entries(feed_stream.feed_item_stream(spark, f"{folder}/landing"))
+    query = sentiment_stream.start_scoring(entries, None, None, f"{folder}/out", f"{folder}/checkpoint",
+                                           interval="200 milliseconds", echo=lines.append)
+    try:
+        end = time.time() + 60
+        while time.time() < end and not any(line.startswith("No new data  Time: 20") for line in lines):
+            time.sleep(0.2)
+    finally:
+        query.stop()
+        spark.conf.set(key, before)
+    assert any(line.startswith("No new data  Time: 20") for line in lines)
+
+
+def test_restart_scores_every_entry_again(spark, sf001, streamed):
+    found = feed_streams.restart_sentiment_stream(spark, sf001).collect()
+    before = {(r.feed_url, r.entry_id): r.probability for r in streamed}
+    assert {(r.feed_url, r.entry_id): r.old_probability for r in found} == pytest.approx(before)
+    assert all(r.sentiment == ("Positive" if r.probability > 0.5 else "Negative") for r in found)
+    assert any(r.probability != r.old_probability for r in found)
+
+
+def test_contributions_add_up_to_the_log_odds(spark, sf001):
+    import math
+
+    entries = {}
+    for r in scoring.explain_entry_sentiment(spark, sf001).collect():
+        assert r.uses > 0
+        entries.setdefault((r.feed_url, r.entry_id, r.probability), []).append(r.contribution)
+    rest = [math.log(p / (1 - p)) - sum(parts) for (_, _, p), parts in entries.items() if 0.001 < p < 0.999]
+    assert rest and max(rest) - min(rest) < 1e-6
+    assert len(entries) == spelling.normalize_feed_text(spark, sf001).where("content != ''").count()

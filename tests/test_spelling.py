@@ -1,8 +1,9 @@
 """Nearest-word spelling correction against brute force."""
 
+import os
 import random
+import uuid
 
-import numpy as np
 import pytest
 
 from feedscore.operators import spelling
@@ -22,16 +23,6 @@ def brute_nearest(word: str, dictionary: list[str]) -> tuple[str, int]:
     return min(((levenshtein(word, d), d) for d in dictionary))[::-1]
 
 
-def test_levenshtein_matrix_matches_brute_force():
-    rng = random.Random(5)
-    for la, lb in [(1, 1), (3, 5), (6, 2), (4, 4)]:
-        a = ["".join(rng.choice("abc") for _ in range(la)) for _ in range(7)]
-        b = ["".join(rng.choice("abc") for _ in range(lb)) for _ in range(9)]
-        got = spelling.levenshtein_matrix(spelling._codes(a, la), spelling._codes(b, lb))
-        want = np.array([[levenshtein(x, y) for y in b] for x in a])
-        assert (got == want).all()
-
-
 def test_nearest_words_is_exact_with_alphabetical_ties(spark):
     rng = random.Random(11)
     dictionary = sorted({"".join(rng.choice("abcde") for _ in range(rng.randint(1, 8)))
@@ -47,17 +38,28 @@ def test_nearest_words_is_exact_with_alphabetical_ties(spark):
         assert got[w] == brute_nearest(w, dictionary), w
 
 
-def test_nearest_words_over_several_dictionary_chunks(spark, monkeypatch):
-    monkeypatch.setattr(spelling, "DICTIONARY_CHUNK", 7)
-    monkeypatch.setattr(spelling, "WORDS_PER_TASK", 5)
+def test_words_far_from_a_small_dictionary(spark):
     dictionary = ["apple", "apply", "ample", "maple", "angle", "ankle", "table", "cable",
                   "fable", "gable", "sable", "stable", "staple", "simple", "dimple", "pimple"]
-    unknown = ["appel", "tabel", "simpel", "zzz", "stabl", "ampl", "xyzzy", "gabel"]
+    unknown = ["appel", "tabel", "simpel", "zzz", "stabl", "ampl", "xyzzy", "gabel", "", "q", "x" * 40]
     d = spark.createDataFrame([(w,) for w in dictionary], "word string")
     u = spark.createDataFrame([(w,) for w in unknown], "word string")
     got = {r["word"]: (r["correction"], r["distance"]) for r in spelling.nearest_words(u, d).collect()}
-    for w in unknown:
-        assert got[w] == brute_nearest(w, dictionary), w
+    assert got == {w: brute_nearest(w, dictionary) for w in unknown}
+    assert spelling.nearest_words(u, d.where("false")).count() == 0
+
+
+def test_only_new_words_are_searched_and_each_dictionary_has_its_own_memory(spark, scratch, monkeypatch):
+    memory, searched, search = os.path.join(scratch, uuid.uuid4().hex), [], spelling.nearest_words
+    monkeypatch.setattr(spelling, "nearest_words", lambda u, d: searched.append(sorted(r.word for r in u.collect())) or search(u, d))
+    words = lambda *names: spark.createDataFrame([(n,) for n in names], "word string")
+    def corrected(unknown, dictionary):
+        return {r.word: r.correction for r in spelling.remembered_corrections(unknown, dictionary, memory).collect()}
+    assert corrected(words("god", "dya"), words("good", "day")) == {"god": "good", "dya": "day"}
+    assert corrected(words("god", "gud"), words("day", "good")) == {"god": "good", "gud": "good"}
+    assert corrected(words("gud"), words("day", "good")) == {"gud": "good"}
+    assert corrected(words("god"), words("gods")) == {"god": "gods"}
+    assert searched == [["dya", "god"], ["gud"], ["god"]]
 
 
 def test_correct_token_lists_keeps_order_and_count(spark):
@@ -77,8 +79,7 @@ def test_empty_dictionary_is_an_error(spark):
         checked_dictionary(lines)
 
 
-def test_no_word_is_lost_when_the_search_runs_in_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(spelling, "WORDS_PER_TASK", 2)
+def test_no_word_is_lost_when_the_search_runs_in_many_tasks(spark):
     names = ["apple", "banana", "cherry"]
     words = [f"{a}{b}xx" for a in "abcdefg" for b in "nopqrst"] + ["aple", "bananas"]
     found = spelling.nearest_words(spark.createDataFrame([(w,) for w in words], "word string"),
