@@ -30,16 +30,9 @@ def tuning_sample(spark: SparkSession, tables_dir: str, rows: int = TUNING_ROWS)
 
 
 def land_csv_files(spark: SparkSession, tables_dir: str) -> str:
-    """Writes each CSV file's distinct lines, in line order, as one file; returns the folder.
-
-    All lines of a file hash to one task, which writes them sorted by line number into the
-    file's own ``file_name=<name>`` folder.
-    """
+    """Writes each CSV file's lines as CSV parts in line order; returns the folder."""
     lines = read_table(spark, tables_dir, "train_csv_lines").dropDuplicates(["file_name", "line_no"])
-    out = fresh_dir(spark, "landed_csv")
-    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.partitionBy("file_name").text(out))
-    return out
+    return labelled_csv.write_csv_lines(lines, fresh_dir(spark, "landed_csv"))
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ FIELD_BREAK = "\x00,\x00"
 QUOTED = r'(?s)^"(.*)"\z'
 NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
+#: Options under which Spark's CSV files have one column, the line as written.
+WHOLE_LINES = {"sep": "\x01", "quote": "\x00", "escape": "\x00", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
 REASONS = ("blank", "unterminated_quote", "field_count", "bad_label", "empty_text")
 
 
@@ -96,15 +100,27 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_csv_lines(lines: DataFrame, path: str) -> str:
+    """Writes ``lines`` (file_name, line_no, line) as CSV files and returns ``path``.
+
+    Every file is a folder ``file_name=<name>`` of parts that follow each other in line order and
+    have the header each, so that many tasks write and read one large file.
+    """
+    header = "label,text"
+    (lines.where("line_no > 1").repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", F.col("line").alias(header))
+     .write.partitionBy("file_name").options(header=True, emptyValue="", **WHOLE_LINES).csv(path))
+    return path
+
+
 def read_labelled_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Reads labelled CSV files as text lines and keeps those the grammar accepts.
+    """Reads labelled CSV files line by line and keeps the lines that the grammar accepts.
 
-    A header line is never a data line (its first field is not a number), so it is dropped
-    with the malformed lines. Returns ``label, text, file_name``.
+    The first line of every file is its header and is skipped, whatever it holds. Returns
+    ``label, text, file_name``.
     """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
-    )
+    raw = spark.read.schema("line STRING").options(header=True, **WHOLE_LINES).csv(path).select(
+        F.coalesce("line", F.lit("")).alias("line"), F.col("_metadata.file_name").alias("file_name"))
     parsed = raw.withColumn("parsed", parse_line(F.col("line")))
     return parsed.where(F.col("parsed.reason").isNull()).select(
         F.col("parsed.label").alias("label"), F.col("parsed.text").alias("text"), "file_name"

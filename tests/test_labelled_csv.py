@@ -1,5 +1,8 @@
 """The labelled CSV grammar: kept lines and the reasons for dropped ones."""
 
+import os
+import uuid
+
 from pyspark.sql import functions as F
 
 from feedscore.sources import labelled_csv
@@ -69,3 +72,20 @@ def test_a_long_quoted_line_with_many_quotes_is_kept(spark):
         labelled_csv.parse_line(F.col("line")).alias("p")).first().p
     assert (row.label, row.reason) == (1.0, None)
     assert row.text == 'say "hi", ' * 10_000
+
+
+def test_landed_parts_hold_the_rows_that_the_scan_keeps(spark, scratch):
+    # Made-up lines: a first line that looks like data, backslashes, quotes and spaces at the ends.
+    odd = ["1,first", *(line for _, line in LINES[1:]), '0," kept \\ as ""written"" "', "1, \t end ", "0,\\", '1,a"b"c']
+    rows = [("a.csv", n, line) for n, line in enumerate(odd, 1)]
+    rows += [("b.csv", n, f"{n % 2},text {n}") for n in range(1, 3001)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = labelled_csv.write_csv_lines(lines, os.path.join(scratch, uuid.uuid4().hex))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [name for name in os.listdir(f"{path}/file_name=b.csv") if name.endswith(".csv")]
+    assert len(parts) > 3
+    pairs = lambda df: sorted((r.label, r.text) for r in df.collect())
+    assert pairs(labelled_csv.read_labelled_csv_lines(spark, path)) == pairs(labelled_csv.parse_csv_lines(lines))
