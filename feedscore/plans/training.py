@@ -433,7 +433,10 @@ def tune_from_csv(spark: SparkSession, csv_path: str, rows_cap: int = 50_000,
     fold = F.floor(F.rand(post_source.SPLIT_SEED) * FOLDS).cast("int")
     rows.withColumn("fold", fold).write.parquet(path := fresh_dir(spark, "tuning"))
     rows = spark.read.parquet(path)
-    scores = [row for number in range(FOLDS) for row in _fold_scores(rows, kind, number, parallelism)]
+    # The rows are few and each optimiser step is a short job: the folds run side by side.
+    with ThreadPoolExecutor(FOLDS) as pool:
+        folds = pool.map(lambda number: _fold_scores(rows, kind, number, parallelism), range(FOLDS))
+        scores = [row for fold in folds for row in fold]
     ranked = _mean_auc(spark.createDataFrame(scores, FOLD_SCHEMA)).collect()
     best = next(row["reg_param"] for row in ranked if row["is_best"])
     known = model.in_large_parts(rows.select("label", "text"))
