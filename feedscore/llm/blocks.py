@@ -58,13 +58,17 @@ def powers(name: str, base: int, count: int) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_PRIME))
 
 
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``values[start:end]``, equal for equal values at any place."""
+    before = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers("up", _PRIME, len(values)), out=before[1:])
+    inverse = powers("down", pow(_PRIME, -1, 2**64), len(values) + 1)
+    return mix((before[ends] - before[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, equal for equal bytes at any place."""
-    weighted = _BYTE_CODES[data] * powers("up", _PRIME, len(data))
-    before = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(weighted, out=before[1:])
-    inverse = powers("down", pow(_PRIME, -1, 2**64), len(data) + 1)
-    return mix((before[ends] - before[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return stretch_hashes(_BYTE_CODES[data], starts, ends)
 
 
 _SPACE = np.zeros(256, bool)
