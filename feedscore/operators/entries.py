@@ -8,7 +8,7 @@ most one row per entry and input partition, however hot a feed is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["feed_url", "entry_id"]
@@ -86,10 +86,31 @@ def entry_summary(items: DataFrame) -> DataFrame:
     )
 
 
+def poll_gaps(items: DataFrame) -> DataFrame:
+    """Polls that share no entry with the poll before them in their feed, with both polls' times.
+
+    Polls follow each other by time, then fetch_id; polls without entries don't count. The poll
+    before is looked up within its day, and for a day's first poll in a table of each day's last
+    poll, so that a feed with very many polls is spread over its days.
+    """
+    polls = with_entry_fields(items).groupBy("feed_url", "fetch_id").agg(
+        F.min("fetched_at").alias("polled_at"), F.collect_set("entry_id").alias("ids")
+    ).where(F.size("ids") > 0).select(
+        "feed_url", F.floor(F.unix_micros("polled_at") / F.lit(86_400_000_000)).alias("day"),
+        F.struct("polled_at", "fetch_id", "ids").alias("poll"))
+    within = Window.partitionBy("feed_url", "day").orderBy("poll")
+    across = Window.partitionBy("feed_url").orderBy("day")
+    days = polls.groupBy("feed_url", "day").agg(F.max("poll").alias("last")).select(
+        "feed_url", "day", F.lag("last").over(across).alias("day_before"))
+    known = polls.withColumn("before", F.lag("poll").over(within)).join(days, ["feed_url", "day"]).withColumn(
+        "before", F.coalesce("before", "day_before"))
+    return known.where(F.col("before").isNotNull() & ~F.arrays_overlap("poll.ids", "before.ids")).select(
+        "feed_url", "poll.fetch_id", "poll.polled_at", F.col("before.fetch_id").alias("previous_fetch_id"),
+        F.col("before.polled_at").alias("previous_polled_at"))
+
+
 def version_history(items: DataFrame) -> DataFrame:
     """One row per distinct non-null description an entry carried, numbered by first sight."""
-    from pyspark.sql import Window
-
     rows = with_entry_fields(items).where(
         F.col("entry_id").isNotNull() & F.col("description").isNotNull()
     )

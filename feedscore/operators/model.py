@@ -72,6 +72,15 @@ def tuning_pipeline(kind: str, reg_param: float | None = None) -> Pipeline:
     return Pipeline(stages=[*varying_features().getStages(), classifier(kind, reg_param).setFeaturesCol("varying")])
 
 
+def fit_measured(train: DataFrame, kind: str = LOGISTIC, reg_param: float | None = None) -> PipelineModel:
+    """A model for measuring only, fitted on varying features; on all of them where none varies."""
+    features = varying_features().fit(train)
+    if not features.stages[-1].selectedFeatures:
+        return fit(train, kind, reg_param)
+    last = classifier(kind, reg_param).setFeaturesCol("varying").fit(features.transform(train))
+    return PipelineModel(stages=[*features.stages, last])
+
+
 def in_large_parts(rows: DataFrame) -> DataFrame:
     """``rows`` persisted in no more partitions than their number warrants."""
     return rows.coalesce(max(1, rows.count() // ROWS_PER_TASK)).persist()

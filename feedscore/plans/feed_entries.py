@@ -112,6 +112,11 @@ def feed_entry_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls that came too late: nothing of the poll before was left, so entries may be lost."""
+    return entries.poll_gaps(read_table(spark, tables_dir, "feed_items"))
+
+
 def subscribed_feed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every active subscription, once per subscription that lists their URL."""
     sources = read_table(spark, tables_dir, "feed_sources").where(F.col("active")).select(
@@ -173,6 +178,16 @@ SELECT d.fetch_id, d.feed_url, d.fetched_at, d.delivered, coalesce(n.new_entries
 FROM d LEFT JOIN n ON d.fetch_id = n.fetch_id
 """
 
+FEED_POLL_GAPS_SQL = f"""
+WITH r AS (SELECT feed_url, fetch_id, fetched_at, {ENTRY_ID_SQL} AS entry_id FROM feed_items),
+p AS (SELECT feed_url, fetch_id, min(fetched_at) AS polled_at FROM r GROUP BY ALL HAVING count(entry_id) > 0),
+o AS (SELECT *, lag(fetch_id) OVER w AS previous_fetch_id, lag(polled_at) OVER w AS previous_polled_at
+      FROM p WINDOW w AS (PARTITION BY feed_url ORDER BY polled_at, fetch_id))
+SELECT * FROM o WHERE previous_fetch_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM r x JOIN r y ON x.feed_url = y.feed_url AND x.entry_id = y.entry_id
+  WHERE x.feed_url = o.feed_url AND x.fetch_id = o.fetch_id AND y.fetch_id = o.previous_fetch_id)
+"""
+
 ENTRY_VERSION_HISTORY_SQL = f"""
 WITH k AS (
   SELECT * FROM (SELECT feed_url, {ENTRY_ID_SQL} AS entry_id, description, fetched_at, fetch_id

@@ -9,20 +9,17 @@ read that batch result.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from feedscore.functions import dates, text
-from feedscore.operators import entries, evaluation, model, scoring
+from feedscore.operators import entries, evaluation, model, scoring, trends
 from feedscore.plans import spelling as spelling_plans
 from feedscore.plans import training
 from feedscore.session import job_dir, read_table
-from feedscore.sources.tables import load_latest_model, save_model_version, write_version
+from feedscore.sources.tables import latest_version_path, load_latest_model, save_model_version, tables_stamp, write_version
 
 TOP_ENTRIES = 3
 
@@ -40,9 +37,9 @@ def score_cleaned_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scoring_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the model trained on the spell-corrected posts of ``tables_dir`` is saved."""
-    tag = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, "models", f"corrected-{tag}")
+    """Where the model trained on the present spell-corrected posts of ``tables_dir`` is saved."""
+    stamp = tables_stamp(spark, tables_dir, "labelled_posts", "dictionary_lines")
+    return job_dir(spark, "models", f"corrected-{stamp}")
 
 
 def train_on_cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +63,8 @@ def scoring_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return found
 
 
-def scored_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every entry's spell-corrected text scored, with its first fetch and publication time."""
+def _write_scores(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """Scores every entry's spell-corrected text into a new version of ``table``."""
     items = read_table(spark, tables_dir, "feed_items")
     fixed = spelling_plans.corrected_entries(
         items, spelling_plans.load_dictionary(spark, tables_dir), extra=("pub_date",)
@@ -77,9 +74,23 @@ def scored_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("fetched_at").alias("first_fetched_at"),
         dates.parse_pub_date("pub_date").alias("published_at"),
     )
-    return scoring.score_entries(
+    return write_version(scoring.score_entries(
         scoring_model(spark, tables_dir), fixed, extra=("first_fetched_at", "published_at")
-    )
+    ), table)
+
+
+def _score_table(spark: SparkSession, tables_dir: str) -> str:
+    stamp = tables_stamp(spark, tables_dir, "feed_items", "labelled_posts", "dictionary_lines")
+    return job_dir(spark, "tables", f"feed_sentiment-{stamp}")
+
+
+def scored_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written scores of all entries, with their first fetch and publication time.
+
+    They are computed first if the tables have changed since; all summaries read the same scores.
+    """
+    table = _score_table(spark, tables_dir)
+    return spark.read.parquet(latest_version_path(spark, table) or _write_scores(spark, tables_dir, table))
 
 
 def backfill_feed_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +99,7 @@ def backfill_feed_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run writes a new complete version of the table (``sources.tables``), so a rerun
     replaces the visible result instead of appending to it.
     """
-    table = job_dir(spark, "tables", "feed_sentiment")
-    written = write_version(scored_entries(spark, tables_dir), table)
+    written = _write_scores(spark, tables_dir, _score_table(spark, tables_dir))
     return spark.read.parquet(written).select(*scoring.RESULT_COLUMNS)
 
 
@@ -144,6 +154,17 @@ def top_positive_entries_per_feed(spark: SparkSession, tables_dir: str,
                          "probability", "content")
 
 
+def trending_feed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's words that rose most against the week before, and the mood of their entries.
+
+    Words are not spell-corrected, so that new names survive.
+    """
+    first = entries.first_rows(read_table(spark, tables_dir, "feed_items")).where("description is not null")
+    moods = scored_entries(spark, tables_dir).select(*entries.KEY, (F.col("sentiment") == "Positive").alias("positive"))
+    return trends.rising_words(first.join(moods, entries.KEY, "left").select(
+        F.col("fetched_at").alias("seen_at"), F.array_distinct(text.squeezed_tokens("description")).alias("words"), "positive"))
+
+
 def explain_entry_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each term of an entry's text moved the model's decision; above 0 speaks for Positive."""
     scored = scored_entries(spark, tables_dir).select(*entries.KEY, "content", "probability")

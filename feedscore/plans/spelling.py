@@ -127,13 +127,13 @@ def correction_rate_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def corrected_posts(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Distinct posts with text, cleaned and corrected like feed entries."""
+def corrected_posts(posts: DataFrame, dictionary: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct posts with text, cleaned and corrected like feed entries; ``extra`` columns are kept."""
     distinct = post_source.distinct_posts(posts).where(F.col("text").isNotNull())
-    tokens = distinct.select("post_id", "label", text.squeezed_tokens("text").alias("words"))
+    tokens = distinct.select("post_id", "label", *extra, text.squeezed_tokens("text").alias("words"))
     fixed = spelling.correct_token_lists(tokens, ["post_id"], "words", dictionary,
                                          memory=correction_memory(posts.sparkSession))
-    return fixed.select("post_id", "label", F.array_join("tokens", " ").alias("content"))
+    return fixed.select("post_id", "label", *extra, F.array_join("tokens", " ").alias("content"))
 
 
 def spell_correct_labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

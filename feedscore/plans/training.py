@@ -5,15 +5,13 @@ fitted on the training side, then a linear classifier. Posts are split by key
 (``post_id mod 10 < 7`` trains), so every job here sees the same sides whatever the
 partitioning, and a lost executor recomputes the same rows.
 
-Fitting is the costly step (one distributed gradient pass per optimiser iteration), so a
-session fits each model once per table folder and settings and reuses it; the fitted
-model is immutable.
+Fitting is the costly step (one distributed gradient pass per optimiser iteration), so each
+model is saved under a name made of its settings and the state of its tables, and reused until
+these change.
 """
 
 from __future__ import annotations
 
-import os
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -27,6 +25,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from feedscore.operators import evaluation, model
 from feedscore.session import fresh_dir, job_dir, read_table
 from feedscore.sources import posts as post_source
+from feedscore.sources.tables import load_latest_model, save_model_version, tables_stamp
 
 # The regularization candidates of the tuning search, in grid order.
 REG_PARAM_GRID = (0.004, 0.005, 0.007, 0.01)
@@ -35,9 +34,6 @@ TOP_TERMS = 20
 TUNING_PARALLELISM = 4
 FOLD_SCHEMA = "reg_param DOUBLE, fold INT, train_rows BIGINT, test_rows BIGINT, auc DOUBLE"
 
-_fits: dict[tuple, PipelineModel] = {}
-_fits_lock = threading.Lock()
-
 
 def _sided_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable posts (label and text present) with their keyed side."""
@@ -81,15 +77,14 @@ def training_texts(spark: SparkSession, tables_dir: str, text: str = RAW) -> Dat
 
 def fitted_model(spark: SparkSession, tables_dir: str, kind: str = model.LOGISTIC,
                  reg_param: float | None = None, text: str = RAW) -> PipelineModel:
-    """The model fitted on the training side of ``tables_dir``, fitted once per session."""
-    key = (id(spark), os.path.abspath(tables_dir), kind, reg_param, text)
-    with _fits_lock:
-        found = _fits.get(key)
+    """The model fitted on the training side of ``tables_dir``, saved and fitted anew only when the tables change."""
+    stamp = tables_stamp(spark, tables_dir, "labelled_posts", *["dictionary_lines"] * (text == CORRECTED))
+    settings = (kind, reg_param, text, model.NUM_FEATURES, model.MAX_ITER, model.TOL)
+    path = model_path(spark, "-".join(["fitted", *map(str, settings), stamp]))
+    found = load_latest_model(spark, path)
     if found is None:
-        train = training_texts(spark, tables_dir, text).where(F.col("side") == "train")
-        found = model.fit(train, kind, reg_param)
-        with _fits_lock:
-            _fits[key] = found
+        found = model.fit(training_texts(spark, tables_dir, text).where(F.col("side") == "train"), kind, reg_param)
+        save_model_version(found, path)
     return found
 
 
@@ -222,8 +217,6 @@ def model_path(spark: SparkSession, name: str = "sentiment") -> str:
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves the fitted model as the new current version, loads it, and scores with both."""
-    from feedscore.sources.tables import load_latest_model, save_model_version
-
     fitted = fitted_model(spark, tables_dir)
     path = model_path(spark, "round_trip")
     save_model_version(fitted, path)
@@ -402,7 +395,6 @@ def train_from_csv(spark: SparkSession, csv_path: str, save_to: str,
     the persisted input, so both sides come from one read of the files.
     """
     from feedscore.sources.labelled_csv import read_labelled_csv_lines
-    from feedscore.sources.tables import save_model_version
 
     rows = read_labelled_csv_lines(spark, csv_path).select("label", "text").persist()
     try:

@@ -113,6 +113,16 @@ def write_csv_lines(lines: DataFrame, path: str) -> str:
     return path
 
 
+def write_labelled_csv(rows: DataFrame, path: str) -> None:
+    """Writes ``label, text`` rows as CSV files that ``read_labelled_csv_lines`` gives back exactly.
+
+    Every text is quoted, so spaces, commas and quotes last; texts hold no line breaks.
+    """
+    quoted = F.replace("text", F.lit('"'), F.lit('""'))
+    line = F.concat(F.col("label").cast("string"), F.lit(',"'), quoted, F.lit('"'))
+    rows.select(line.alias("label,text")).write.options(header=True, **WHOLE_LINES).csv(path)
+
+
 def read_labelled_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Reads labelled CSV files line by line and keeps the lines that the grammar accepts.
 

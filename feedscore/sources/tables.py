@@ -8,10 +8,14 @@ appending to it, a failed write never leaves a half-written visible table (Spark
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedscore.session import read_table
 
 
 def new_version_path(table_dir: str) -> str:
@@ -65,6 +69,17 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
+def tables_stamp(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A name for the present state of tables: it changes when a file is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read, no column.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    sums = [read_table(spark, tables_dir, name).select(file.cast("decimal(20,0)").alias("file"))
+            .agg(F.sum("file")).first()[0] for name in names]
+    return hashlib.sha256(repr(sums).encode()).hexdigest()[:16]
+
+
 def save_model_version(model, models_dir: str) -> str:
     """Saves a fitted ML model as the new current version under ``models_dir``.
 
