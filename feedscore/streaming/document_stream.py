@@ -22,8 +22,8 @@ POLL_SCHEMA = ("poll_id BIGINT, feed_url STRING, fetched_at TIMESTAMP, http_stat
 
 
 def poll_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Landed poll responses as a stream of the Parquet files named ``file_glob``."""
-    return spark.readStream.schema(POLL_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    """Landed poll responses as a stream of the Parquet files or tables named ``file_glob`` in ``folder``."""
+    return spark.readStream.schema(POLL_SCHEMA).parquet(feed_stream.landed(folder, file_glob))
 
 
 def feed_list(spark: SparkSession, feeds: str | None, sources: DataFrame) -> DataFrame:
