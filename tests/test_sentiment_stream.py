@@ -98,3 +98,22 @@ def test_contributions_add_up_to_the_log_odds(spark, sf001):
     rest = [math.log(p / (1 - p)) - sum(parts) for (_, _, p), parts in entries.items() if 0.001 < p < 0.999]
     assert rest and max(rest) - min(rest) < 1e-6
     assert len(entries) == spelling.normalize_feed_text(spark, sf001).where("content != ''").count()
+
+
+@pytest.fixture(scope="module")
+def parted(spark, sf001, scratch, streamed):
+    """The tables of the stream with their feed rows in a folder of part files, and the same model."""
+    folder = os.path.join(scratch, f"tables-{uuid.uuid4().hex}")
+    for name in ("feed_items", "dictionary_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    fitted = scoring.scoring_model(spark, sf001)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "scoring_model", lambda *_: fitted)
+        yield folder
+
+
+def test_hourly_counts_of_a_table_in_parts(spark, parted, streamed):
+    per_feed = Counter()
+    for r in feed_streams.hourly_sentiment_stream(spark, parted).collect():
+        per_feed[r["feed_url"]] += r["entries"]
+    assert per_feed == Counter(r["feed_url"] for r in streamed)
