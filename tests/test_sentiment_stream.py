@@ -117,3 +117,8 @@ def test_hourly_counts_of_a_table_in_parts(spark, parted, streamed):
     for r in feed_streams.hourly_sentiment_stream(spark, parted).collect():
         per_feed[r["feed_url"]] += r["entries"]
     assert per_feed == Counter(r["feed_url"] for r in streamed)
+
+
+def test_console_report_of_a_table_in_parts(spark, parted, streamed):
+    report = feed_streams.console_batch_report(spark, parted)
+    assert report.where("line_no > 0").count() == len(streamed)
