@@ -71,3 +71,18 @@ def test_linear_svm_learns(split):
 def test_objective_is_the_minimised_loss(fitted, split):
     value = model.objective(fitted, split[0])
     assert 0.0 < value < 0.7
+
+
+def test_a_fit_reads_few_large_parts(spark, monkeypatch):
+    parts = []
+
+    class Fit:
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(model, "sentiment_pipeline", lambda *_: Fit())
+    rows = spark.range(100).selectExpr("id % 2 + 0D AS label", "'word' AS text").repartition(40)
+    model.fit(rows)
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 1)
+    model.fit(rows)
+    assert parts == [1, spark.sparkContext.defaultParallelism]
