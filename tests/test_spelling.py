@@ -85,3 +85,11 @@ def test_no_word_is_lost_when_the_search_runs_in_many_tasks(spark):
     found = spelling.nearest_words(spark.createDataFrame([(w,) for w in words], "word string"),
                                    spark.createDataFrame([(n,) for n in names], "word string")).collect()
     assert {r.word: (r.correction, r.distance) for r in found} == {w: brute_nearest(w, names) for w in words}
+
+
+def test_far_words_meet_each_dictionary_word_once(spark, monkeypatch):
+    words = spark.createDataFrame([("qqqqqqqqqqqq",), ("abcdefghijklmnop",), ("zz",)], "word string")
+    names = spark.createDataFrame([("aaaaaaaaaaaa",), ("abcd",), ("mnopqrst",), ("b",)], "word string")
+    monkeypatch.setattr(spelling, "_sharing_pieces", None)
+    got = {(r.word, r.correction, r.distance) for r in spelling.words_within(words, names, 12, 12).collect()}
+    assert got == {("qqqqqqqqqqqq", "mnopqrst", 11), ("abcdefghijklmnop", "abcd", 12), ("zz", "b", 2)}
