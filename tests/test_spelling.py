@@ -93,3 +93,21 @@ def test_far_words_meet_each_dictionary_word_once(spark, monkeypatch):
     monkeypatch.setattr(spelling, "_sharing_pieces", None)
     got = {(r.word, r.correction, r.distance) for r in spelling.words_within(words, names, 12, 12).collect()}
     assert got == {("qqqqqqqqqqqq", "mnopqrst", 11), ("abcdefghijklmnop", "abcd", 12), ("zz", "b", 2)}
+
+
+def test_many_unknown_words_are_found_by_few_comparisons(spark):
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choice(["mer", "kel", "to", "qua", "fi"]) for _ in range(5)) for _ in range(900)})
+    words = sorted({name[:at] + "x" + name[at + 1:] for name in names for at in (2, 6)})
+    frames = [spark.createDataFrame([(w,) for w in found], "word string") for found in (words, names)]
+    # All names share most of their syllables, but few are equal to a word once a letter is left out.
+    assert spelling._sharing_pieces(*frames, 1).count() < 3 * len(words)
+    got = {r.word: r.correction for r in spelling.words_within(*frames, 1, 15).collect()}
+    assert set(got) == set(words) and all(levenshtein(w, name) == 1 for w, name in got.items())
+
+
+def test_long_words_and_words_of_other_scripts_find_their_nearest(spark):
+    names = ["ab" * 25, "ab" * 24 + "cd", "groß", "größe", "дом", "дым", "aa"]
+    words = ["ab" * 24 + "ad", "ab" * 24, "b" + "ab" * 20, "grosse", "дам", "aaaaaaaa", "𝒳дом", ""]
+    found = spelling.nearest_words(*(spark.createDataFrame([(w,) for w in x], "word string") for x in (words, names)))
+    assert {r.word: (r.correction, r.distance) for r in found.collect()} == {w: brute_nearest(w, names) for w in words}
