@@ -64,16 +64,16 @@ def entry_contents(items: DataFrame) -> DataFrame:
     )
 
 
+def entry_word_uses(items: DataFrame) -> DataFrame:
+    """Each use of a word in the distinct entries: ``word``, and ``first``, true once per entry and word."""
+    ordered = entries.first_rows(items).select(F.array_sort(text.squeezed_tokens("description")).alias("ordered"))
+    return ordered.select(F.inline(text.word_uses("ordered")))
+
+
 def corpus_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uses of each cleaned word over distinct entries, and the number of entries using it."""
-    items = read_table(spark, tables_dir, "feed_items")
-    first = entries.first_rows(items)
-    words = first.select(
-        *entries.KEY, F.explode(text.squeezed_tokens("description")).alias("word")
-    )
-    per_entry = words.groupBy(*entries.KEY, "word").agg(F.count("*").alias("uses"))
-    return per_entry.groupBy("word").agg(
-        F.sum("uses").alias("occurrences"), F.count("*").alias("entries")
+    return entry_word_uses(read_table(spark, tables_dir, "feed_items")).groupBy("word").agg(
+        F.count("*").alias("occurrences"), F.count_if("first").alias("entries")
     )
 
 

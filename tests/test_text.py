@@ -79,3 +79,15 @@ def test_words_and_dates_end_where_the_text_ends(spark):
         text.word_tokens("t").alias("words"), parse_pub_date("d").alias("date")).first()
     assert row.words == ["fine"]
     assert row.date is None
+
+
+def test_word_frequencies_count_entries_without_a_group_per_entry_and_word(spark, tmp_path):
+    from feedscore.plans import feed_text
+
+    rows = [(1, "f", "a", "good day good"), (2, "f", "a", "later"), (3, "f", "b", "day"), (4, "g", "a", None), (5, "g", "c", "")]
+    spark.createDataFrame(rows, "fetch_id long, feed_url string, guid string, description string").selectExpr(
+        "*", "timestamp_seconds(fetch_id) AS fetched_at", "array('x') AS links").write.parquet(f"{tmp_path}/feed_items.parquet")
+    found = feed_text.corpus_word_frequencies(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("good", 2, 1), ("day", 2, 2)}
+    # One shuffle brings the rows of an entry together, one the uses of a word.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
